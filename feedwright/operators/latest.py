@@ -22,10 +22,10 @@ def merge_latest(
 ) -> DataFrame:
     """Keyed merge where the latest version under `order` wins.
 
-    A stored row is replaced only by a later version of its key; rows with a NULL key never
-    match anything and are all kept. Merging batches one at a time or all at once gives the
-    same rows.
+    A stored row is replaced only by a later version of its key. Rows with a NULL key never
+    match another row; they are all kept, identical ones once, so merging the same batch
+    twice changes nothing. Merging batches one at a time or all at once gives the same rows.
     """
     both = stored.unionByName(incoming)
     keyed = latest_per_key(both.where(F.col(key).isNotNull()), [key], order)
-    return keyed.unionByName(both.where(F.col(key).isNull()))
+    return keyed.unionByName(both.where(F.col(key).isNull()).distinct())

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.plans import marts, members, redemptions
-from feedwright.session import RunContext
+from feedwright.session import RunContext, checkpoint
 from feedwright.sources.feeds import FeedTables
 from feedwright.sources.landing import (
     MEMBER_LANDING_COLUMNS,
@@ -44,13 +44,19 @@ class LoyaltyBuild:
         ctx: RunContext,
         home_partner: str = marts.HOME_PARTNER,
         hot_key_share: float = DEFAULT_MIN_SHARE,
+        materialize: bool = True,
     ):
         self.inputs = inputs
+        self.materialize = materialize
         self.ctx = ctx
         self.home_partner = home_partner
         self.hot_key_share = hot_key_share
         self._nodes: dict[str, DataFrame] = {}
 
+    def _reused(self, df: DataFrame) -> DataFrame:
+        """Checkpoint a node that several downstream tables read, so its lineage runs once."""
+        return checkpoint(df) if self.materialize else df
+
     def pin(self, name: str, df: DataFrame) -> DataFrame:
         """Use `df` (typically the stored table) for node `name` from now on."""
         self._nodes[name] = df
@@ -86,7 +92,7 @@ class LoyaltyBuild:
 
     @node
     def stg_members(self) -> DataFrame:
-        return members.stg_members(self.member_routed)
+        return self._reused(members.stg_members(self.member_routed))
 
     @node
     def quarantine_members(self) -> DataFrame:
@@ -111,8 +117,8 @@ class LoyaltyBuild:
 
     @node
     def raw_redemption_feed(self) -> DataFrame:
-        return redemptions.merge_feed(self.stored_feed, self.flattened).select(
-            *redemptions.FEED_COLUMNS
+        return self._reused(
+            redemptions.merge_feed(self.stored_feed, self.flattened).select(*redemptions.FEED_COLUMNS)
         )
 
     @node
@@ -121,7 +127,7 @@ class LoyaltyBuild:
 
     @node
     def redemptions_with_members(self) -> DataFrame:
-        return redemptions.attach_members(self.redemption_routed, self.stg_members)
+        return self._reused(redemptions.attach_members(self.redemption_routed, self.stg_members))
 
     @node
     def stg_redemptions_with_members(self) -> DataFrame:

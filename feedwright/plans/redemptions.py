@@ -99,11 +99,8 @@ def sync_state_schema(state: DataFrame) -> DataFrame:
 
 
 def stored_feed(state: DataFrame) -> DataFrame:
-    """The stored feed as merge candidates: no line or position, identical id-less rows once."""
-    synced = conform(state, FEED_SCHEMA)
-    keyed = synced.where(F.col("txn_id").isNotNull())
-    unkeyed = synced.where(F.col("txn_id").isNull()).distinct()
-    return keyed.unionByName(unkeyed)
+    """The stored feed as merge candidates: current layout, no line number or array position."""
+    return conform(state, FEED_SCHEMA)
 
 
 def merge_feed(stored: DataFrame, flattened: DataFrame) -> DataFrame:

@@ -44,5 +44,9 @@ class FeedTables:
         """The same inputs seeing only the listed files that satisfy `condition`."""
         return replace(self, feed_files=self.feed_files.where(condition))
 
+    def restricted_to(self, files: DataFrame) -> "FeedTables":
+        """The same inputs with `files` as the file listing."""
+        return replace(self, feed_files=files)
+
     def with_state(self, state: DataFrame) -> "FeedTables":
         return replace(self, redemption_txn_state=state)
