@@ -122,18 +122,19 @@ def route_members(typed: DataFrame, as_of: dt.date) -> DataFrame:
 
 # Latest-wins order of a member's clean rows: latest flight (NULL last), then latest load,
 # then greatest file name and line number.
-MEMBER_RECENCY = [
-    F.desc_nulls_last("last_flight_date"),
-    F.desc_nulls_last("ingestion_timestamp"),
-    F.desc_nulls_last("source_file_name"),
-    F.desc_nulls_last("source_file_row_number"),
-]
+MEMBER_RECENCY_COLUMNS = (
+    "last_flight_date", "ingestion_timestamp", "source_file_name", "source_file_row_number",
+)
+
+
+def member_recency() -> list[Column]:
+    return [F.desc_nulls_last(c) for c in MEMBER_RECENCY_COLUMNS]
 
 
 def stg_members(routed: DataFrame) -> DataFrame:
     """One clean row per member_id (case-sensitive): an invalid newer row never displaces an older clean one."""
     clean = routed.where(F.col("routing") == CLEAN)
-    return latest_per_key(clean, ["member_id"], MEMBER_RECENCY).select(*MEMBER_COLUMNS)
+    return latest_per_key(clean, ["member_id"], member_recency()).select(*MEMBER_COLUMNS)
 
 
 def quarantine_members(routed: DataFrame, run_ts) -> DataFrame:

@@ -43,13 +43,14 @@ MEMBER_UNKNOWN = "MEMBER_NOT_ENROLLED_OR_UNKNOWN"
 
 # Lineage order of transaction versions, latest first, NULL lowest. The status and the other
 # fields only break ties between rows of the stored feed, which carry no line or position.
-LINEAGE_LATEST_FIRST = [
-    F.desc_nulls_last(c)
-    for c in (
-        "ingestion_timestamp", "source_file_name", "source_file_row_number", "array_position",
-        "status", "member_id", "txn_date", "partner", "miles_redeemed", "feed_date",
-    )
-]
+LINEAGE_COLUMNS = (
+    "ingestion_timestamp", "source_file_name", "source_file_row_number", "array_position",
+    "status", "member_id", "txn_date", "partner", "miles_redeemed", "feed_date",
+)
+
+
+def lineage_latest_first() -> list[Column]:
+    return [F.desc_nulls_last(c) for c in LINEAGE_COLUMNS]
 
 
 def _text(doc: Column, path: str) -> Column:
@@ -105,7 +106,7 @@ def stored_feed(state: DataFrame) -> DataFrame:
 
 def merge_feed(stored: DataFrame, flattened: DataFrame) -> DataFrame:
     """Merge flattened transactions into the stored feed by exact txn_id, latest version winning."""
-    return merge_latest(stored, conform(flattened, FEED_SCHEMA), "txn_id", LINEAGE_LATEST_FIRST)
+    return merge_latest(stored, conform(flattened, FEED_SCHEMA), "txn_id", lineage_latest_first())
 
 
 def type_redemptions(feed: DataFrame) -> DataFrame:
@@ -179,7 +180,7 @@ def stg_redemptions(attached: DataFrame) -> DataFrame:
     The member profile columns stay attached for the fact table.
     """
     known = attached.where(F.col("member_known"))
-    return latest_per_key(known, ["txn_id"], LINEAGE_LATEST_FIRST)
+    return latest_per_key(known, ["txn_id"], lineage_latest_first())
 
 
 def quarantine_redemptions(routed: DataFrame, run_ts) -> DataFrame:
@@ -217,7 +218,7 @@ def orphan_redemptions(attached: DataFrame, quarantined_members: DataFrame, run_
         orphans,
         ["source_file_name", "txn_id"],
         [F.desc_nulls_last("source_file_row_number"), F.desc_nulls_last("array_position")]
-        + LINEAGE_LATEST_FIRST,
+        + lineage_latest_first(),
     )
     held = (
         quarantined_members.where(F.col("member_id_raw").isNotNull())

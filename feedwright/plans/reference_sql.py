@@ -317,7 +317,7 @@ SELECT member_country, partner, partner_type, redemption_status,
        count(DISTINCT txn_id) AS total_transactions,
        count(DISTINCT member_id) AS unique_redeeming_members,
        CAST(sum(miles_redeemed) AS DECIMAL(38,0)) AS total_miles_redeemed,
-       CAST((200 * sum(miles_redeemed) + count(*)) // (2 * count(*)) / 100 AS DECIMAL(38,2)) AS avg_miles_per_txn,
+       CAST(CAST((CAST(200 * sum(miles_redeemed) AS HUGEINT) + count(*)) // (2 * count(*)) AS DECIMAL(38,0)) / 100 AS DECIMAL(38,2)) AS avg_miles_per_txn,
        min(miles_redeemed) AS min_miles_redeemed, max(miles_redeemed) AS max_miles_redeemed,
        CAST(count(*) FILTER (WHERE was_stale_at_redemption = 'Y') AS BIGINT) AS stale_member_txn_count,
        CAST(coalesce(sum(miles_redeemed) FILTER (WHERE was_stale_at_redemption = 'Y'), 0) AS DECIMAL(38,0))

@@ -317,7 +317,7 @@ def daily_replay(
         )
         clean = routed.where(F.col("routing") == "clean").select(*members.MEMBER_COLUMNS)
         candidates = clean if state is None else state.unionByName(clean)
-        best = latest_per_key(candidates, ["member_id"], members.MEMBER_RECENCY)
+        best = latest_per_key(candidates, ["member_id"], members.member_recency())
         state = warehouse.write(REPLAY_MEMBERS, best.select(*members.MEMBER_COLUMNS), version=index)
         warehouse.write(
             REPLAY_PROGRESS,
