@@ -324,3 +324,260 @@ SELECT member_country, partner, partner_type, redemption_status,
          AS stale_member_miles_redeemed,
        min(txn_date) AS earliest_txn_date, max(txn_date) AS latest_txn_date
 FROM fct GROUP BY ALL"""
+
+LANDING_ROW_COUNTS_SQL = ALL_CTES + """
+SELECT 'member_landing' AS table_name, count(*) AS record_count FROM member_landing
+UNION ALL
+SELECT 'redemption_landing', count(*) FROM redemption_landing"""
+
+AUDIT_LOG_NEWEST_FIRST_SQL = """
+SELECT row_number() OVER (ORDER BY load_timestamp DESC, log_id DESC) AS position, *
+FROM load_history"""
+
+MEMBER_LINE_SHAPE_SQL = """
+WITH t AS (
+  SELECT file_path, line_number, len(string_split(line, '|')) AS n,
+         trim(string_split(line, '|')[2], ' ') AS k
+  FROM member_lines
+)
+SELECT file_path, count(*) AS total_lines,
+       count(*) FILTER (WHERE k = 'H') AS header_lines,
+       count(*) FILTER (WHERE k = 'D') AS data_lines,
+       count(*) FILTER (WHERE k = 'T') AS trailer_lines,
+       count(*) FILTER (WHERE k IS NULL OR k NOT IN ('H', 'D', 'T')) AS other_lines,
+       count(*) FILTER (WHERE k = 'D' AND n < 12) AS short_lines,
+       count(*) FILTER (WHERE k = 'D' AND n > 13) AS long_lines,
+       coalesce(bool_or(line_number = 1 AND k = 'H'), false) AS first_line_is_header
+FROM t GROUP BY file_path"""
+
+_FILE_STATS = """
+stats AS (
+  SELECT file_path, count(*) AS lines, count(*) FILTER (WHERE line_number > 1) AS loaded,
+         0 AS rejected
+  FROM member_lines GROUP BY file_path
+  UNION ALL
+  SELECT file_path, count(*),
+         count(*) FILTER (WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END),
+         count(*) FILTER (WHERE NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)
+  FROM redemption_lines GROUP BY file_path
+)"""
+
+FEED_HEALTH_BY_SOURCE_SQL = "WITH " + _FILE_STATS.strip() + """
+SELECT f.source_system, f.feed, count(*) AS files,
+       count(*) FILTER (WHERE coalesce(s.lines, 0) = 0) AS empty_files,
+       count(*) FILTER (WHERE f.delivered_at > CAST(f.file_date + INTERVAL 1 DAY AS TIMESTAMP) + INTERVAL 6 HOUR)
+         AS late_files,
+       count(*) FILTER (WHERE contains(f.file_path, '/resend/')) AS resent_files,
+       CAST(coalesce(sum(s.lines), 0) AS BIGINT) AS lines,
+       CAST(coalesce(sum(s.rejected), 0) AS BIGINT) AS rejected_lines,
+       CAST(coalesce(sum(s.loaded), 0) AS BIGINT) AS landed_rows
+FROM feed_files f LEFT JOIN stats s USING (file_path)
+GROUP BY f.source_system, f.feed"""
+
+STANDARDIZE_COUNTRY_SQL = MEMBER_ONLY + """
+SELECT m.country AS raw_country, upper(trim(m.country, ' ')) AS cleaned,
+       any_value(a.standard_country_code) AS standard_country_code,
+       any_value(a.raw_country_code) IS NOT NULL AS matched, count(*) AS rows
+FROM member_landing m LEFT JOIN country_aliases a ON upper(trim(m.country, ' ')) = a.raw_country_code
+GROUP BY m.country"""
+
+MEMBER_RULE_FAILURES_BY_FILE_SQL = MEMBER_ONLY + """
+, f AS (
+  SELECT source_file_name, count(*) OVER (PARTITION BY source_file_name) AS rows_in_file,
+         unnest([CASE WHEN NOT r1 THEN 'R01:MEMBER_ID_NULL_OR_EMPTY' END,
+                 CASE WHEN NOT r2 THEN 'R02:MEMBER_NAME_NULL_OR_EMPTY' END,
+                 CASE WHEN NOT r3 THEN 'R03:ENROLLMENT_DATE_UNPARSEABLE' END,
+                 CASE WHEN NOT r4 THEN 'R04:INVALID_COUNTRY' END,
+                 CASE WHEN r5 = false THEN 'R05:INVALID_TIER_CODE' END,
+                 CASE WHEN NOT r6 THEN 'R06:DOB_INVALID_OR_FUTURE' END,
+                 CASE WHEN r7 = false THEN 'R07:INVALID_IS_ACTIVE_FLAG' END,
+                 CASE WHEN NOT r8 THEN 'R08:POST_CODE_NON_NUMERIC' END]) AS rule_code
+  FROM m_routed
+)
+SELECT source_file_name, rule_code, count(*) AS failures, any_value(rows_in_file) AS rows_in_file
+FROM f WHERE rule_code IS NOT NULL GROUP BY source_file_name, rule_code"""
+
+REDEMPTION_RULE_FAILURES_BY_FILE_SQL = ALL_CTES + """
+, f AS (
+  SELECT source_file_name, count(*) OVER (PARTITION BY source_file_name) AS rows_in_file,
+         unnest([CASE WHEN NOT r1 THEN 'R01:TXN_ID_NULL_OR_EMPTY' END,
+                 CASE WHEN NOT r2 THEN 'R02:MEMBER_ID_NULL_OR_EMPTY' END,
+                 CASE WHEN NOT r3 THEN 'R03:TXN_DATE_UNPARSEABLE' END,
+                 CASE WHEN NOT r4 THEN 'R04:MILES_REDEEMED_INVALID_OR_NON_POSITIVE' END,
+                 CASE WHEN r5 = false THEN 'R05:INVALID_STATUS' END]) AS rule_code
+  FROM r_routed
+)
+SELECT source_file_name, rule_code, count(*) AS failures, any_value(rows_in_file) AS rows_in_file
+FROM f WHERE rule_code IS NOT NULL GROUP BY source_file_name, rule_code"""
+
+MEMBER_COUNTRY_MOVES_SQL = MEMBER_ONLY + """
+, c AS (SELECT * FROM m_routed WHERE routing = 'clean'),
+first_rows AS (
+  SELECT member_id, country AS first_country FROM c
+  QUALIFY row_number() OVER (PARTITION BY member_id ORDER BY ingestion_timestamp, source_file_name,
+                             source_file_row_number) = 1
+)
+SELECT c.member_id, list_sort(list_distinct(list(c.country))) AS countries,
+       any_value(fr.first_country) AS first_country, any_value(s.country) AS current_country,
+       count(*) AS candidate_rows
+FROM c JOIN first_rows fr USING (member_id) JOIN stg_members s USING (member_id)
+GROUP BY c.member_id HAVING count(DISTINCT c.country) > 1"""
+
+TXN_STATE_SCHEMA_SYNC_SQL = """
+SELECT txn_id, member_id, CAST(NULL AS VARCHAR) AS feed_date, txn_date, partner, miles_redeemed,
+       status, ingestion_timestamp, source_file_name
+FROM redemption_txn_state"""
+
+PARTNER_SPELLING_VARIANTS_SQL = REDEMPTION_LANDING_ONLY + """
+SELECT upper(trim(partner, E' \\t')) AS partner_key, list_sort(list_distinct(list(partner))) AS spellings,
+       count(*) AS rows
+FROM flattened WHERE partner IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT partner) > 1"""
+
+_VERSIONS = """
+versions AS (
+  SELECT txn_id, member_id, feed_date, txn_date, partner, miles_redeemed, status,
+         ingestion_timestamp, source_file_name, source_file_row_number, array_position
+  FROM candidates
+)"""
+
+REDEMPTION_RESEND_CHANGES_SQL = ALL_CTES + "," + _VERSIONS + """
+SELECT txn_id, count(*) AS versions, min(ingestion_timestamp) AS first_seen,
+       max(ingestion_timestamp) AS last_seen,
+       upper(trim(arg_min_null(status, (ingestion_timestamp, source_file_name, coalesce(source_file_row_number, -1),
+                                   coalesce(array_position, -1), status IS NOT NULL, status)), ' ')) AS first_status,
+       upper(trim(arg_max_null(status, (ingestion_timestamp, source_file_name, coalesce(source_file_row_number, -1),
+                                   coalesce(array_position, -1), status IS NOT NULL, status)), ' ')) AS last_status,
+       count(DISTINCT (member_id, txn_date, partner, miles_redeemed, status)) > 1 AS changed
+FROM versions WHERE txn_id IS NOT NULL
+GROUP BY txn_id HAVING count(*) > 1"""
+
+STATUS_TRANSITION_COUNTS_SQL = """
+SELECT first_status, last_status, count(*) AS transactions,
+       count(*) FILTER (WHERE changed) AS changed_transactions
+FROM (""" + REDEMPTION_RESEND_CHANGES_SQL + """) GROUP BY ALL"""
+
+TXN_ID_MEMBER_CONFLICTS_SQL = ALL_CTES + "," + _VERSIONS + """
+, t AS (
+  SELECT trim(txn_id, ' ') AS txn_id, nullif(trim(member_id, ' '), '') AS member_id FROM versions
+)
+SELECT txn_id, list_sort(list_distinct(list(member_id) FILTER (WHERE member_id IS NOT NULL))) AS member_ids,
+       count(*) AS versions
+FROM t WHERE txn_id IS NOT NULL AND txn_id <> ''
+GROUP BY txn_id HAVING count(DISTINCT member_id) > 1"""
+
+REDEMPTION_ARRIVAL_LAG_SQL = ALL_CTES + """
+, l AS (SELECT date_diff('day', txn_date, CAST(ingestion_timestamp AS DATE)) AS lag, miles_redeemed
+        FROM stg_redemptions)
+SELECT CASE WHEN lag < 0 THEN 'negative' WHEN lag <= 1 THEN '0-1' WHEN lag <= 7 THEN '2-7'
+            WHEN lag <= 30 THEN '8-30' WHEN lag <= 90 THEN '31-90' ELSE '91+' END AS lag_bucket,
+       count(*) AS transactions, CAST(sum(miles_redeemed) AS DECIMAL(38,0)) AS total_miles,
+       CAST(max(lag) AS INTEGER) AS max_lag_days
+FROM l GROUP BY 1"""
+
+QUARANTINE_REASON_SUMMARY_SQL = ALL_CTES + """
+SELECT 'quarantine_members' AS table_name, quarantine_reason, count(*) AS rows,
+       min(ingestion_timestamp) AS first_ingested, max(ingestion_timestamp) AS last_ingested
+FROM quarantine_members GROUP BY ALL
+UNION ALL
+SELECT 'quarantine_redemptions', quarantine_reason, count(*), min(ingestion_timestamp),
+       max(ingestion_timestamp)
+FROM quarantine_redemptions GROUP BY ALL"""
+
+ROUTING_RECONCILIATION_SQL = ALL_CTES + """
+SELECT 'member' AS stage, 'clean_kept' AS outcome, (SELECT count(*) FROM stg_members) AS rows
+UNION ALL SELECT 'member', 'clean_superseded',
+  (SELECT count(*) FROM m_routed WHERE routing = 'clean') - (SELECT count(*) FROM stg_members)
+UNION ALL SELECT 'member', 'quarantined', (SELECT count(*) FROM m_routed WHERE routing = 'quarantined')
+UNION ALL SELECT 'member', 'unrouted', (SELECT count(*) FROM m_routed WHERE routing = 'unrouted')
+UNION ALL SELECT 'redemption', 'clean_kept', (SELECT count(*) FROM stg_redemptions)
+UNION ALL SELECT 'redemption', 'clean_superseded',
+  (SELECT count(*) FROM r_attached WHERE known) - (SELECT count(*) FROM stg_redemptions)
+UNION ALL SELECT 'redemption', 'quarantined', (SELECT count(*) FROM r_routed WHERE routing = 'quarantined')
+UNION ALL SELECT 'redemption', 'orphan', (SELECT count(*) FROM r_attached WHERE NOT known)
+UNION ALL SELECT 'redemption', 'unrouted', (SELECT count(*) FROM r_routed WHERE routing = 'unrouted')"""
+
+MEMBER_REDEMPTION_TOTALS_SQL = ALL_CTES + """
+SELECT member_id, member_country, count(*) AS transactions,
+       count(*) FILTER (WHERE redemption_status = 'COMPLETED') AS completed_transactions,
+       CAST(sum(miles_redeemed) AS DECIMAL(38,0)) AS total_miles,
+       CAST(coalesce(sum(miles_redeemed) FILTER (WHERE redemption_status = 'COMPLETED'), 0) AS DECIMAL(38,0))
+         AS completed_miles,
+       min(txn_date) AS first_txn_date, max(txn_date) AS last_txn_date
+FROM fct GROUP BY member_id, member_country"""
+
+MONTHLY_REDEMPTIONS_BY_PARTNER_TYPE_SQL = ALL_CTES + """
+SELECT CAST(date_trunc('month', txn_date) AS DATE) AS txn_month, partner_type, redemption_status,
+       count(*) AS transactions, CAST(sum(miles_redeemed) AS DECIMAL(38,0)) AS total_miles,
+       count(DISTINCT member_id) AS members
+FROM fct GROUP BY ALL"""
+
+DORMANT_REDEEMERS_SQL = ALL_CTES + f"""
+SELECT s.member_id, s.country, s.last_flight_date,
+       CAST(date_diff('day', s.last_flight_date, {AS_OF}) AS INTEGER) AS days_since_last_flight,
+       count(*) AS transactions, CAST(sum(f.miles_redeemed) AS DECIMAL(38,0)) AS total_miles,
+       max(f.txn_date) AS last_txn_date
+FROM stg_members s JOIN fct f USING (member_id)
+WHERE s.stale_member = 'Y'
+GROUP BY s.member_id, s.country, s.last_flight_date"""
+
+NEW_ROWS_SINCE_WATERMARK_SQL = REDEMPTION_LANDING_ONLY + """
+SELECT * FROM flattened
+WHERE ingestion_timestamp > (
+  SELECT coalesce(max(load_timestamp), TIMESTAMP '1970-01-01 00:00:00') FROM load_history
+  WHERE status IN ('LOADED', 'PARTIALLY_LOADED'))"""
+
+CHECK_SEED_ALIASES_SQL = """
+WITH s AS (
+  SELECT *, count(*) OVER (PARTITION BY raw_country_code) AS copies,
+         count(DISTINCT country_name) OVER (PARTITION BY standard_country_code) AS names
+  FROM country_aliases
+)
+SELECT DISTINCT raw_country_code, rule FROM (
+  SELECT raw_country_code, 'not_null' AS rule FROM s
+    WHERE coalesce(raw_country_code, '') = '' OR coalesce(standard_country_code, '') = ''
+       OR coalesce(country_name, '') = ''
+  UNION ALL SELECT raw_country_code, 'unique_alias' FROM s WHERE copies > 1
+  UNION ALL SELECT raw_country_code, 'not_normalised' FROM s
+    WHERE raw_country_code IS DISTINCT FROM upper(trim(raw_country_code, ' '))
+  UNION ALL SELECT raw_country_code, 'bad_standard_code' FROM s
+    WHERE NOT coalesce(regexp_full_match(standard_country_code, '[A-Z]{3}'), false)
+  UNION ALL SELECT raw_country_code, 'name_conflict' FROM s WHERE names > 1
+)"""
+
+REPEATED_FILE_DELIVERIES_SQL = """
+WITH d AS (SELECT file_path, delivered_at, regexp_extract(file_path, '[^/]*$') AS base_name FROM feed_files),
+g AS (
+  SELECT base_name, count(*) AS deliveries, min(delivered_at) AS first_delivered_at,
+         max(delivered_at) AS last_delivered_at, list_sort(list(file_path)) AS paths
+  FROM d GROUP BY base_name HAVING count(*) > 1
+),
+lines AS (SELECT * FROM member_lines UNION ALL SELECT * FROM redemption_lines),
+per_line AS (
+  SELECT d.base_name, l.line_number, count(*) AS copies, count(DISTINCT l.line) AS texts
+  FROM lines l JOIN d USING (file_path) WHERE d.base_name IN (SELECT base_name FROM g)
+  GROUP BY ALL
+)
+SELECT g.*, NOT EXISTS (SELECT 1 FROM per_line p WHERE p.base_name = g.base_name
+                        AND (p.copies <> g.deliveries OR p.texts > 1)) AS identical_content
+FROM g"""
+
+# The checks over correctly built tables return no rows.
+CHECK_REDEMPTIONS_HAVE_MEMBER_SQL = ALL_CTES + """
+SELECT txn_id, member_id FROM stg_redemptions WHERE member_id NOT IN (SELECT member_id FROM stg_members)"""
+CHECK_CLEAN_NOT_QUARANTINED_SQL = MEMBER_ONLY + """
+SELECT s.source_file_name, s.source_file_row_number, s.member_id
+FROM stg_members s JOIN quarantine_members q USING (source_file_name, source_file_row_number)"""
+CHECK_TABLE_CONTRACT_SQL = MEMBER_ONLY + """
+SELECT member_id, column_name, value_length, max_length FROM (
+  SELECT member_id, unnest([
+    {'column_name': 'member_name', 'value_length': length(member_name), 'max_length': 255},
+    {'column_name': 'member_id', 'value_length': length(member_id), 'max_length': 18},
+    {'column_name': 'tier_code', 'value_length': length(tier_code), 'max_length': 5},
+    {'column_name': 'agent_name', 'value_length': length(agent_name), 'max_length': 255},
+    {'column_name': 'state', 'value_length': length(state), 'max_length': 5},
+    {'column_name': 'country', 'value_length': length(country), 'max_length': 3},
+    {'column_name': 'is_active', 'value_length': length(is_active), 'max_length': 1},
+    {'column_name': 'stale_member', 'value_length': length(stale_member), 'max_length': 1}], recursive := true)
+  FROM stg_members
+) WHERE value_length > max_length"""

@@ -28,6 +28,31 @@ CASES = [
     (jobs.unrouted_redemptions, R.UNROUTED_REDEMPTIONS_SQL),
     (jobs.fct_member_redemptions, R.FCT_MEMBER_REDEMPTIONS_SQL),
     (jobs.agg_country_redemption_summary, R.AGG_COUNTRY_REDEMPTION_SUMMARY_SQL),
+    (jobs.landing_row_counts, R.LANDING_ROW_COUNTS_SQL),
+    (jobs.audit_log_newest_first, R.AUDIT_LOG_NEWEST_FIRST_SQL),
+    (jobs.member_line_shape, R.MEMBER_LINE_SHAPE_SQL),
+    (jobs.feed_health_by_source, R.FEED_HEALTH_BY_SOURCE_SQL),
+    (jobs.standardize_country, R.STANDARDIZE_COUNTRY_SQL),
+    (jobs.member_rule_failures_by_file, R.MEMBER_RULE_FAILURES_BY_FILE_SQL),
+    (jobs.redemption_rule_failures_by_file, R.REDEMPTION_RULE_FAILURES_BY_FILE_SQL),
+    (jobs.member_country_moves, R.MEMBER_COUNTRY_MOVES_SQL),
+    (jobs.txn_state_schema_sync, R.TXN_STATE_SCHEMA_SYNC_SQL),
+    (jobs.partner_spelling_variants, R.PARTNER_SPELLING_VARIANTS_SQL),
+    (jobs.redemption_resend_changes, R.REDEMPTION_RESEND_CHANGES_SQL),
+    (jobs.status_transition_counts, R.STATUS_TRANSITION_COUNTS_SQL),
+    (jobs.txn_id_member_conflicts, R.TXN_ID_MEMBER_CONFLICTS_SQL),
+    (jobs.redemption_arrival_lag, R.REDEMPTION_ARRIVAL_LAG_SQL),
+    (jobs.quarantine_reason_summary, R.QUARANTINE_REASON_SUMMARY_SQL),
+    (jobs.routing_reconciliation, R.ROUTING_RECONCILIATION_SQL),
+    (jobs.member_redemption_totals, R.MEMBER_REDEMPTION_TOTALS_SQL),
+    (jobs.monthly_redemptions_by_partner_type, R.MONTHLY_REDEMPTIONS_BY_PARTNER_TYPE_SQL),
+    (jobs.dormant_redeemers, R.DORMANT_REDEEMERS_SQL),
+    (jobs.new_rows_since_watermark, R.NEW_ROWS_SINCE_WATERMARK_SQL),
+    (jobs.check_seed_aliases, R.CHECK_SEED_ALIASES_SQL),
+    (jobs.repeated_file_deliveries, R.REPEATED_FILE_DELIVERIES_SQL),
+    (jobs.check_redemptions_have_member, R.CHECK_REDEMPTIONS_HAVE_MEMBER_SQL),
+    (jobs.check_clean_not_quarantined, R.CHECK_CLEAN_NOT_QUARANTINED_SQL),
+    (jobs.check_table_contract, R.CHECK_TABLE_CONTRACT_SQL),
 ]
 
 
