@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import getpass
 import tempfile
+import uuid
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,9 +36,15 @@ def checkpoint_dir(spark: SparkSession) -> str:
 
 
 def checkpoint(df: DataFrame) -> DataFrame:
-    """Reliable checkpoint to the shared checkpoint folder (survives lost executors)."""
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    """Cut the lineage: write `df` once as Parquet under the shared checkpoint folder and read it back.
+
+    The stored copy survives lost executors, later reads prune columns, and unlike an RDD
+    checkpoint the rows are computed only once.
+    """
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark)}/feedwright-materialized/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 @dataclass(frozen=True)
