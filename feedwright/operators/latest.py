@@ -27,5 +27,10 @@ def merge_latest(
     twice changes nothing. Merging batches one at a time or all at once gives the same rows.
     """
     both = stored.unionByName(incoming)
-    keyed = latest_per_key(both.where(F.col(key).isNotNull()), [key], order)
-    return keyed.unionByName(both.where(F.col(key).isNull()).distinct())
+    # One shuffle for both cases: a row with a key groups by the key, a row without one groups
+    # by its own values, so identical key-less rows collapse and all others stay.
+    whole_row = F.struct(*[F.col(c) for c in both.columns])
+    group = F.struct(
+        F.col(key).alias("key"), F.when(F.col(key).isNull(), whole_row).alias("row")
+    )
+    return latest_per_key(both.withColumn("_group", group), ["_group"], order).drop("_group")

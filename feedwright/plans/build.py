@@ -19,7 +19,8 @@ from feedwright.sources.landing import (
     MEMBER_LANDING_COLUMNS,
     REDEMPTION_LANDING_COLUMNS,
     land_member_lines,
-    land_redemption_lines,
+    landed_redemptions,
+    parsed_redemption_lines,
     rejected_redemption_lines,
 )
 from feedwright.operators.skew import DEFAULT_MIN_SHARE
@@ -69,11 +70,14 @@ class LoyaltyBuild:
             *MEMBER_LANDING_COLUMNS
         )
 
+    @node
+    def redemption_documents(self) -> DataFrame:
+        """Listed redemption lines that are JSON objects, parsed once, with lineage."""
+        return parsed_redemption_lines(self.inputs.redemption_lines, self.inputs.feed_files)
+
     @node
     def redemption_landing(self) -> DataFrame:
-        return land_redemption_lines(self.inputs.redemption_lines, self.inputs.feed_files).select(
-            *REDEMPTION_LANDING_COLUMNS
-        )
+        return landed_redemptions(self.redemption_documents).select(*REDEMPTION_LANDING_COLUMNS)
 
     @node
     def rejected_lines(self) -> DataFrame:
@@ -109,7 +113,7 @@ class LoyaltyBuild:
     # Redemptions -----------------------------------------------------------------------
     @node
     def flattened(self) -> DataFrame:
-        return redemptions.flatten_landed(self.redemption_landing)
+        return redemptions.flatten_documents(self.redemption_documents)
 
     @node
     def stored_feed(self) -> DataFrame:

@@ -94,11 +94,17 @@ def classify_redemption_lines(lines: DataFrame) -> DataFrame:
     return lines.withColumn("doc", json_object(F.col("line")))
 
 
-def land_redemption_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
-    """One landing row per redemption line that is a JSON object, with member_id promoted."""
-    classified = _with_load_run(classify_redemption_lines(lines), files)
-    return classified.where(F.col("doc").isNotNull()).select(
-        F.try_variant_get("doc", "$.member_id", "string").alias("member_id"),
+def parsed_redemption_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """Listed redemption lines that are one JSON object: parsed `doc`, raw text and lineage.
+
+    The document is parsed once per line: exploding a zero-or-one element array keeps the
+    valid documents without a filter, which the optimizer would evaluate as a second parse.
+    """
+    parsed = _with_load_run(lines, files).select(
+        "*", F.explode(F.array_compact(F.array(json_object(F.col("line"))))).alias("doc")
+    )
+    return parsed.select(
+        "doc",
         F.col("line").alias("raw_payload"),
         F.col("load_run_at").alias("ingestion_timestamp"),
         F.col("file_path").alias("source_file_name"),
@@ -106,6 +112,19 @@ def land_redemption_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
     )
 
 
+def landed_redemptions(documents: DataFrame) -> DataFrame:
+    """Landing rows from parsed documents, with the top-level member_id promoted as text."""
+    return documents.select(
+        F.try_variant_get("doc", "$.member_id", "string").alias("member_id"),
+        *REDEMPTION_LANDING_COLUMNS[1:],
+    )
+
+
+def land_redemption_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
+    """One landing row per redemption line that is a JSON object, with member_id promoted."""
+    return landed_redemptions(parsed_redemption_lines(lines, files))
+
+
 def rejected_redemption_lines(lines: DataFrame) -> DataFrame:
     """Dead letters of landing: redemption lines that are not one JSON object."""
     return classify_redemption_lines(lines).where(F.col("doc").isNull()).select(
