@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import pytest
 
 from feedwright import jobs
@@ -56,7 +58,11 @@ CASES = [
 ]
 
 
-@pytest.mark.parametrize("folder_name", ["sf0.001", "odd"])
+# Table folders under TEST_DATA_DIR to compare on; more scales can be listed in REFERENCE_SCALES.
+SCALES = os.environ.get("REFERENCE_SCALES", "sf0.001,odd").split(",")
+
+
+@pytest.mark.parametrize("folder_name", SCALES)
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_reference_sql(spark, folder_name, job, sql):
     from tests.conftest import data_dir
