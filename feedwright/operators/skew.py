@@ -6,18 +6,30 @@ task. Here the keys holding at least `min_share` of the rows are found with one
 (map-side combined); there are at most 1/min_share of them, so the dimension rows for those
 keys are a broadcast of proven size. Hot fact rows join that broadcast where they are, and
 only the remaining rows take the shuffle join.
+
+By default a key is hot when it alone would fill a quarter of an average shuffle partition,
+so no remaining key can overload a task, and the hot keys number at most four times the
+shuffle partitions.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-DEFAULT_MIN_SHARE = 0.01
+DEFAULT_MIN_SHARE = None
+HOT_KEYS_PER_PARTITION = 4
+
+
+def default_min_share(spark: SparkSession) -> float:
+    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    return 1.0 / (HOT_KEYS_PER_PARTITION * max(partitions, 1))
 
 
-def hot_keys(df: DataFrame, key: str, min_share: float = DEFAULT_MIN_SHARE) -> DataFrame:
+def hot_keys(df: DataFrame, key: str, min_share: float | None = DEFAULT_MIN_SHARE) -> DataFrame:
     """Keys holding at least `min_share` of all rows: never more than 1/min_share keys."""
+    if min_share is None:
+        min_share = default_min_share(df.sparkSession)
     total = df.select(F.count(F.lit(1))).scalar()
     counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
     return counts.where(F.col("_rows") >= F.greatest(F.lit(1), total * F.lit(min_share))).select(key)
@@ -28,7 +40,7 @@ def join_dimension(
     dimension: DataFrame,
     key: str,
     how: str = "inner",
-    min_share: float = DEFAULT_MIN_SHARE,
+    min_share: float | None = DEFAULT_MIN_SHARE,
 ) -> DataFrame:
     """facts JOIN dimension USING (key), with the dimension unique per key.
 

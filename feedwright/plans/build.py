@@ -44,7 +44,7 @@ class LoyaltyBuild:
         inputs: FeedTables,
         ctx: RunContext,
         home_partner: str = marts.HOME_PARTNER,
-        hot_key_share: float = DEFAULT_MIN_SHARE,
+        hot_key_share: float | None = DEFAULT_MIN_SHARE,
         materialize: bool = True,
     ):
         self.inputs = inputs
@@ -131,7 +131,7 @@ class LoyaltyBuild:
 
     @node
     def redemptions_with_members(self) -> DataFrame:
-        return self._reused(redemptions.attach_members(self.redemption_routed, self.stg_members))
+        return self._reused(redemptions.attach_members(self.redemption_routed, self.stg_members, self.hot_key_share))
 
     @node
     def stg_redemptions_with_members(self) -> DataFrame:

@@ -164,14 +164,14 @@ def member_profiles(members: DataFrame) -> DataFrame:
     )
 
 
-def attach_members(routed: DataFrame, members: DataFrame) -> DataFrame:
+def attach_members(routed: DataFrame, members: DataFrame, hot_key_share: float | None = None) -> DataFrame:
     """Valid transactions (all rules true) with their clean member's profile, or member_known NULL.
 
     One skew-aware left join serves the clean table, the orphans and the fact, so the
     transactions are joined to the members once.
     """
     valid = routed.where(F.col("routing") == CLEAN)
-    return join_dimension(valid, member_profiles(members), "member_id", "left")
+    return join_dimension(valid, member_profiles(members), "member_id", "left", hot_key_share)
 
 
 def stg_redemptions(attached: DataFrame) -> DataFrame:
@@ -226,7 +226,7 @@ def orphan_redemptions(attached: DataFrame, quarantined_members: DataFrame, run_
         .distinct()
         .withColumn("_held", F.lit(True))
     )
-    return latest.join(held, "member_id", "left").select(
+    return join_dimension(latest, held, "member_id", "left").select(
         *STG_REDEMPTION_COLUMNS,
         F.when(F.col("_held"), F.lit(MEMBER_QUARANTINED))
         .otherwise(F.lit(MEMBER_UNKNOWN))
