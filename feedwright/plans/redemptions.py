@@ -58,6 +58,25 @@ def _text(doc: Column, path: str) -> Column:
     return F.try_variant_get(doc, path, "string")
 
 
+TRANSACTION_FIELDS = ("txn_id", "txn_date", "partner", "miles_redeemed", "status")
+_TRANSACTIONS_TYPE = "array<struct<{}>>".format(",".join(f"{f}:string" for f in TRANSACTION_FIELDS))
+
+
+def _transactions(doc: Column) -> Column:
+    """The `redemptions` array as structs of text fields, NULL when it is not an array.
+
+    One cast reads every element; when an element is not an object the cast fails as a whole,
+    and that document's elements are read one by one instead (a non-object element gives a
+    row of NULLs).
+    """
+    typed = F.try_variant_get(doc, "$.redemptions", _TRANSACTIONS_TYPE)
+    generic = F.try_variant_get(doc, "$.redemptions", "array<variant>")
+    one_by_one = F.transform(
+        generic, lambda e: F.struct(*[_text(e, f"$.{f}").alias(f) for f in TRANSACTION_FIELDS])
+    )
+    return F.coalesce(typed, one_by_one)
+
+
 def flatten_documents(docs: DataFrame) -> DataFrame:
     """One text row per element of each document's `redemptions` array.
 
@@ -70,18 +89,16 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
         "ingestion_timestamp",
         "source_file_name",
         "source_file_row_number",
-        F.posexplode(F.try_variant_get("doc", "$.redemptions", "array<variant>")).alias(
-            "array_position", "txn"
-        ),
+        F.posexplode(_transactions(F.col("doc"))).alias("array_position", "txn"),
     )
     return exploded.select(
-        _text(F.col("txn"), "$.txn_id").alias("txn_id"),
+        F.col("txn.txn_id").alias("txn_id"),
         "member_id",
         "feed_date",
-        _text(F.col("txn"), "$.txn_date").alias("txn_date"),
-        _text(F.col("txn"), "$.partner").alias("partner"),
-        _text(F.col("txn"), "$.miles_redeemed").alias("miles_redeemed"),
-        _text(F.col("txn"), "$.status").alias("status"),
+        F.col("txn.txn_date").alias("txn_date"),
+        F.col("txn.partner").alias("partner"),
+        F.col("txn.miles_redeemed").alias("miles_redeemed"),
+        F.col("txn.status").alias("status"),
         "ingestion_timestamp",
         "source_file_name",
         "source_file_row_number",
