@@ -581,3 +581,188 @@ SELECT member_id, column_name, value_length, max_length FROM (
     {'column_name': 'stale_member', 'value_length': length(stale_member), 'max_length': 1}], recursive := true)
   FROM stg_members
 ) WHERE value_length > max_length"""
+
+INGESTION_AUDIT_LOG_SQL = """
+WITH stats AS (
+  SELECT file_path, count(*) FILTER (WHERE line_number > 1) AS parsed,
+         count(*) FILTER (WHERE line_number > 1) AS loaded, CAST(NULL AS BIGINT) AS first_error_line
+  FROM member_lines GROUP BY file_path
+  UNION ALL
+  SELECT file_path, count(*),
+         count(*) FILTER (WHERE CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END),
+         min(line_number) FILTER (WHERE NOT CASE WHEN json_valid(line) THEN json_type(line) = 'OBJECT' ELSE false END)
+  FROM redemption_lines GROUP BY file_path
+),
+files AS (
+  SELECT f.*, coalesce(s.parsed, 0) AS parsed, coalesce(s.loaded, 0) AS loaded, s.first_error_line,
+         CASE f.feed WHEN 'member' THEN 'member_landing' ELSE 'redemption_landing' END AS target_table
+  FROM feed_files f LEFT JOIN stats s USING (file_path)
+)
+SELECT (SELECT coalesce(max(log_id), 0) FROM load_history)
+         + row_number() OVER (ORDER BY load_run_at, target_table, file_path) AS log_id,
+       CASE feed WHEN 'member' THEN 'BATCH_MBR_' ELSE 'BATCH_RED_' END || strftime(load_run_at, '%Y%m%d_%H%M%S')
+         AS batch_id,
+       target_table, file_path AS source_file_name,
+       CASE WHEN parsed = loaded THEN 'LOADED' WHEN loaded = 0 THEN 'FAILED' ELSE 'PARTIALLY_LOADED' END AS status,
+       parsed AS rows_parsed, loaded AS rows_loaded, parsed - loaded AS errors_seen, first_error_line
+FROM files"""
+
+COUNTRY_MEMBER_TABLES_SQL = MEMBER_ONLY + """
+SELECT *, CASE country WHEN 'IND' THEN 'table_india' WHEN 'USA' THEN 'table_usa'
+                       WHEN 'CAN' THEN 'table_canada' WHEN 'AUS' THEN 'table_australia'
+                       WHEN 'PHL' THEN 'table_philippines' END AS mart_table
+FROM stg_members WHERE country IN ('IND', 'USA', 'CAN', 'AUS', 'PHL')"""
+
+_SUMMARY = """
+summary AS (
+  SELECT member_country, partner, partner_type, redemption_status FROM fct GROUP BY ALL
+)"""
+
+_NOT_NULL_COUNTS = """
+nn AS (
+  SELECT 'raw_redemption_feed' AS table_name, unnest([
+      {'c': 'txn_id', 'n': count(*) FILTER (WHERE txn_id IS NULL)},
+      {'c': 'member_id', 'n': count(*) FILTER (WHERE member_id IS NULL)},
+      {'c': 'ingestion_timestamp', 'n': count(*) FILTER (WHERE ingestion_timestamp IS NULL)},
+      {'c': 'source_file_name', 'n': count(*) FILTER (WHERE source_file_name IS NULL)}]) AS x
+  FROM raw_redemption_feed
+  UNION ALL
+  SELECT 'stg_members', unnest([
+      {'c': 'member_id', 'n': count(*) FILTER (WHERE member_id IS NULL)},
+      {'c': 'member_name', 'n': count(*) FILTER (WHERE member_name IS NULL)},
+      {'c': 'enrollment_date', 'n': count(*) FILTER (WHERE enrollment_date IS NULL)},
+      {'c': 'country', 'n': count(*) FILTER (WHERE country IS NULL)},
+      {'c': 'tier_code', 'n': count(*) FILTER (WHERE tier_code IS NULL)},
+      {'c': 'is_active', 'n': count(*) FILTER (WHERE is_active IS NULL)}])
+  FROM stg_members
+  UNION ALL
+  SELECT 'stg_redemptions', unnest([
+      {'c': 'txn_id', 'n': count(*) FILTER (WHERE txn_id IS NULL)},
+      {'c': 'member_id', 'n': count(*) FILTER (WHERE member_id IS NULL)},
+      {'c': 'txn_date', 'n': count(*) FILTER (WHERE txn_date IS NULL)},
+      {'c': 'miles_redeemed', 'n': count(*) FILTER (WHERE miles_redeemed IS NULL)},
+      {'c': 'status', 'n': count(*) FILTER (WHERE status IS NULL)}])
+  FROM stg_redemptions
+  UNION ALL
+  SELECT 'fct_member_redemptions', unnest([
+      {'c': 'txn_id', 'n': count(*) FILTER (WHERE txn_id IS NULL)},
+      {'c': 'member_id', 'n': count(*) FILTER (WHERE member_id IS NULL)},
+      {'c': 'partner', 'n': count(*) FILTER (WHERE partner IS NULL)},
+      {'c': 'partner_type', 'n': count(*) FILTER (WHERE partner_type IS NULL)},
+      {'c': 'redemption_status', 'n': count(*) FILTER (WHERE redemption_status IS NULL)}])
+  FROM fct
+  UNION ALL
+  SELECT 'agg_country_redemption_summary', unnest([
+      {'c': 'member_country', 'n': count(*) FILTER (WHERE member_country IS NULL)},
+      {'c': 'partner', 'n': count(*) FILTER (WHERE partner IS NULL)},
+      {'c': 'partner_type', 'n': count(*) FILTER (WHERE partner_type IS NULL)},
+      {'c': 'redemption_status', 'n': count(*) FILTER (WHERE redemption_status IS NULL)}])
+  FROM summary
+)"""
+
+CHECK_NOT_NULL_SQL = ALL_CTES + "," + _SUMMARY + "," + _NOT_NULL_COUNTS + """
+SELECT table_name, x.c AS column_name, x.n AS failures FROM nn WHERE x.n > 0"""
+
+_UNIQUE_VALUES = """
+uq AS (
+  SELECT 'raw_redemption_feed' AS table_name, 'txn_id' AS column_name, txn_id AS value FROM raw_redemption_feed
+  UNION ALL SELECT 'stg_members', 'member_id', member_id FROM stg_members
+  UNION ALL SELECT 'stg_redemptions', 'txn_id', txn_id FROM stg_redemptions
+  UNION ALL SELECT 'quarantine_redemptions', 'quarantine_record_id', quarantine_record_id FROM quarantine_redemptions
+  UNION ALL SELECT 'orphan_redemptions', 'source_file_name|txn_id', concat_ws('|', source_file_name, txn_id)
+    FROM orphan_redemptions
+  UNION ALL SELECT 'fct_member_redemptions', 'txn_id', txn_id FROM fct
+  UNION ALL SELECT 'country_member_tables', 'member_id', member_id FROM stg_members
+    WHERE country IN ('IND', 'USA', 'CAN', 'AUS', 'PHL')
+)"""
+
+CHECK_UNIQUE_SQL = ALL_CTES + "," + _UNIQUE_VALUES + """
+SELECT table_name, column_name, value, count(*) AS occurrences
+FROM uq WHERE value IS NOT NULL GROUP BY ALL HAVING count(*) > 1"""
+
+_ACCEPTED = """
+av AS (
+  SELECT 'stg_members' AS table_name, 'tier_code' AS column_name, tier_code AS value FROM stg_members
+    WHERE tier_code NOT IN ('GLD', 'SLV', 'PLT', 'BRZ')
+  UNION ALL SELECT 'stg_members', 'is_active', is_active FROM stg_members WHERE is_active NOT IN ('A', 'I')
+  UNION ALL SELECT 'stg_members', 'stale_member', stale_member FROM stg_members WHERE stale_member NOT IN ('Y', 'N')
+  UNION ALL SELECT 'stg_redemptions', 'status', status FROM stg_redemptions
+    WHERE status NOT IN ('COMPLETED', 'PENDING', 'CANCELLED')
+  UNION ALL SELECT 'fct_member_redemptions', 'partner_type', partner_type FROM fct
+    WHERE partner_type NOT IN ('INTERNAL', 'ALLIANCE_PARTNER')
+  UNION ALL SELECT 'fct_member_redemptions', 'member_age_group', member_age_group FROM fct
+    WHERE member_age_group NOT IN ('Under 25', '25-39', '40-59', '60+')
+  UNION ALL SELECT 'fct_member_redemptions', 'was_stale_at_redemption', was_stale_at_redemption FROM fct
+    WHERE was_stale_at_redemption NOT IN ('Y', 'N')
+)"""
+
+CHECK_ACCEPTED_VALUES_SQL = ALL_CTES + "," + _ACCEPTED + """
+SELECT table_name, column_name, value, count(*) AS rows FROM av GROUP BY ALL"""
+
+CHECK_MEMBER_IN_ONE_COUNTRY_SQL = MEMBER_ONLY + """
+SELECT member_id, count(*) AS tables FROM stg_members
+WHERE country IN ('IND', 'USA', 'CAN', 'AUS', 'PHL') GROUP BY member_id HAVING count(*) > 1"""
+
+DATA_QUALITY_REPORT_SQL = (
+    ALL_CTES + "," + _SUMMARY + "," + _NOT_NULL_COUNTS + "," + _UNIQUE_VALUES + "," + _ACCEPTED + """
+, uq_counts AS (
+  SELECT table_name, column_name, count(*) FILTER (WHERE n > 1) AS failures
+  FROM (SELECT table_name, column_name, value, count(*) AS n FROM uq WHERE value IS NOT NULL GROUP BY ALL)
+  GROUP BY ALL
+),
+report AS (
+  SELECT 'check_not_null' AS check_name, table_name, x.c AS column_name, x.n AS failures FROM nn
+  UNION ALL
+  SELECT 'check_unique', t.table_name, t.column_name, coalesce(u.failures, 0)
+  FROM (SELECT DISTINCT table_name, column_name FROM (VALUES
+          ('raw_redemption_feed', 'txn_id'), ('stg_members', 'member_id'), ('stg_redemptions', 'txn_id'),
+          ('quarantine_redemptions', 'quarantine_record_id'), ('orphan_redemptions', 'source_file_name|txn_id'),
+          ('fct_member_redemptions', 'txn_id'), ('country_member_tables', 'member_id')) v(table_name, column_name)) t
+  LEFT JOIN uq_counts u USING (table_name, column_name)
+  UNION ALL
+  SELECT 'check_accepted_values', t.table_name, t.column_name,
+         (SELECT count(DISTINCT value) FROM av WHERE av.table_name = t.table_name AND av.column_name = t.column_name)
+  FROM (VALUES ('stg_members', 'tier_code'), ('stg_members', 'is_active'), ('stg_members', 'stale_member'),
+               ('stg_redemptions', 'status'), ('fct_member_redemptions', 'partner_type'),
+               ('fct_member_redemptions', 'member_age_group'),
+               ('fct_member_redemptions', 'was_stale_at_redemption')) t(table_name, column_name)
+  UNION ALL
+  SELECT 'check_redemptions_have_member', 'stg_redemptions', NULL,
+         (SELECT count(*) FROM stg_redemptions WHERE member_id NOT IN (SELECT member_id FROM stg_members))
+  UNION ALL
+  SELECT 'check_clean_not_quarantined', 'stg_members', NULL,
+         (SELECT count(*) FROM stg_members s JOIN quarantine_members q USING (source_file_name, source_file_row_number))
+  UNION ALL
+  SELECT 'check_member_in_one_country', 'country_member_tables', NULL, 0
+  UNION ALL
+  SELECT 'check_table_contract', 'stg_members', NULL,
+         (SELECT count(*) FROM stg_members WHERE length(member_name) > 255 OR length(member_id) > 18
+            OR length(tier_code) > 5 OR length(agent_name) > 255 OR length(state) > 5
+            OR length(country) > 3 OR length(is_active) > 1 OR length(stale_member) > 1)
+)
+SELECT check_name, table_name, column_name, CAST(failures AS BIGINT) AS failures,
+       CASE WHEN failures = 0 THEN 'PASS' ELSE 'FAIL' END AS status
+FROM report""")
+
+
+def _earlier_chain(prefix: str = "e_") -> str:
+    """The whole table chain again under prefixed names, seeing only the files of `early_files`."""
+    import re
+
+    body = ALL_CTES[len("WITH "):]
+    names = re.findall(r"^(\w+) AS \(", body, flags=re.M)
+    for name in sorted(names, key=len, reverse=True):
+        body = re.sub(rf"\b{name}\b", prefix + name, body)
+    return re.sub(r"\bfeed_files\b", "early_files", body)
+
+
+ORPHAN_RECOVERY_CANDIDATES_SQL = (
+    "WITH early_files AS (SELECT * FROM feed_files WHERE load_run_at < TIMESTAMP '2024-04-01'),\n"
+    + _earlier_chain().rstrip()
+    + ",\n"
+    + ALL_CTES[len("WITH "):]
+    + """
+SELECT o.source_file_name, o.txn_id, o.member_id, o.orphan_reason AS earlier_reason,
+       s.country AS current_country
+FROM e_orphan_redemptions o JOIN stg_members s USING (member_id)"""
+)

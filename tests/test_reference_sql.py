@@ -10,7 +10,10 @@ from feedwright import jobs
 from feedwright.plans import reference_sql as R
 from tests.conftest import assert_same_rows, duck
 
-RUN_TIME_COLUMNS = ("quarantined_at", "detected_at", "mart_loaded_at")
+# Values of the run itself (its clock, its user, its own messages), not of the inputs.
+RUN_TIME_COLUMNS = (
+    "quarantined_at", "detected_at", "mart_loaded_at", "load_timestamp", "loaded_by", "first_error_message",
+)
 
 CASES = [
     (jobs.land_member_feed, R.LAND_MEMBER_FEED_SQL),
@@ -55,6 +58,14 @@ CASES = [
     (jobs.check_redemptions_have_member, R.CHECK_REDEMPTIONS_HAVE_MEMBER_SQL),
     (jobs.check_clean_not_quarantined, R.CHECK_CLEAN_NOT_QUARANTINED_SQL),
     (jobs.check_table_contract, R.CHECK_TABLE_CONTRACT_SQL),
+    (jobs.ingestion_audit_log, R.INGESTION_AUDIT_LOG_SQL),
+    (jobs.country_member_tables, R.COUNTRY_MEMBER_TABLES_SQL),
+    (jobs.check_not_null, R.CHECK_NOT_NULL_SQL),
+    (jobs.check_unique, R.CHECK_UNIQUE_SQL),
+    (jobs.check_accepted_values, R.CHECK_ACCEPTED_VALUES_SQL),
+    (jobs.check_member_in_one_country, R.CHECK_MEMBER_IN_ONE_COUNTRY_SQL),
+    (jobs.data_quality_report, R.DATA_QUALITY_REPORT_SQL),
+    (jobs.orphan_recovery_candidates, R.ORPHAN_RECOVERY_CANDIDATES_SQL),
 ]
 
 
