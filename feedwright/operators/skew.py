@@ -27,12 +27,17 @@ def default_min_share(spark: SparkSession) -> float:
 
 
 def hot_keys(df: DataFrame, key: str, min_share: float | None = DEFAULT_MIN_SHARE) -> DataFrame:
-    """Keys holding at least `min_share` of all rows: never more than 1/min_share keys."""
+    """Keys holding at least `min_share` of all rows: never more than 1/min_share keys.
+
+    One pass over `df`: the per-key counts (combined map-side) also give the total.
+    """
     if min_share is None:
         min_share = default_min_share(df.sparkSession)
-    total = df.select(F.count(F.lit(1))).scalar()
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
-    return counts.where(F.col("_rows") >= F.greatest(F.lit(1), total * F.lit(min_share))).select(key)
+    counts = df.groupBy(key).agg(F.count(F.lit(1)).alias("_rows"))
+    total = counts.select(F.sum("_rows")).scalar()
+    return counts.where(
+        F.col(key).isNotNull() & (F.col("_rows") >= F.greatest(F.lit(1), total * F.lit(min_share)))
+    ).select(key)
 
 
 def join_dimension(
