@@ -89,12 +89,13 @@ def load_new_files_once(spark: SparkSession, folder: str, warehouse: str | None
     if own is not None:
         log = log.unionByName(own.select("log_id", "source_file_name", "status"))
     new_files = audit.unloaded_files(inputs.feed_files, log)
-    batch = runs.land_files(inputs, wh, ctx, new_files, log)
-    if batch is None:
+    landed = runs.land_files(inputs, wh, ctx, new_files, log)
+    if landed is None:
         return new_files.select(
             "file_path", "feed", "load_run_at", F.lit(0).cast("bigint").alias("rows_loaded")
         )
-    logged = wh.read_appended("ingestion_logs", audit.AUDIT_SCHEMA, [batch])
+    landed.release()
+    logged = wh.read_appended("ingestion_logs", audit.AUDIT_SCHEMA, [landed.batch])
     return logged.join(
         inputs.feed_files.select("file_path", "feed", "load_run_at"),
         logged["source_file_name"] == F.col("file_path"),

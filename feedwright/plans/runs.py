@@ -10,6 +10,7 @@ feed merge ignores versions it already has, and dead letters are upserted by key
 from __future__ import annotations
 
 import datetime as dt
+from dataclasses import dataclass
 
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
@@ -24,6 +25,7 @@ from feedwright.plans.warehouse import Warehouse
 from feedwright.session import RunContext
 from feedwright.sources.audit import AUDIT_SCHEMA, audit_rows, files_with_stats, line_stats, unloaded_files
 from feedwright.sources.feeds import FeedTables
+from feedwright.sources.landing import classify_redemption_lines, rejected_from_parsed
 
 COUNTRY_TABLES = list(members.COUNTRY_MARTS.values())
 
@@ -61,27 +63,63 @@ def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
     return lines.join(files.select("file_path"), "file_path", "left_semi")
 
 
+@dataclass
+class LandedBatch:
+    """A landed batch: its name and its classified redemption lines (cached until `release`)."""
+
+    batch: str
+    classified: DataFrame
+
+    def release(self) -> None:
+        self.classified.unpersist()
+
+
 def land_files(
     inputs: FeedTables,
     warehouse: Warehouse,
     ctx: RunContext,
     files: DataFrame,
     previous_log: DataFrame | None,
-) -> str | None:
-    """Land the given files as one batch and append their audit rows; returns the batch id."""
+) -> LandedBatch | None:
+    """Land the given files as one batch and append their audit rows.
+
+    Each redemption line is parsed once for landing: the lines are cached with their
+    promoted member_id and a validity flag, which serve the landed rows, the rejected lines
+    and the audit counts.
+    """
     batch = _batch_id(files)
     if batch is None:
         return None
-    scoped = LoyaltyBuild(inputs.restricted_to(files), ctx)
+    scoped = LoyaltyBuild(inputs.restricted_to(files), ctx, materialize=False)
     warehouse.append("member_landing", scoped.member_landing, batch)
-    warehouse.append("redemption_landing", scoped.redemption_landing, batch)
-    warehouse.append("rejected_lines", scoped.rejected_lines, batch)
-    stats = files_with_stats(
-        files,
-        line_stats(_lines_of(inputs.member_lines, files), _lines_of(inputs.redemption_lines, files)),
+    parsed = classify_redemption_lines(_lines_of(inputs.redemption_lines, files))
+    classified = (
+        parsed.select(
+            "file_path",
+            "line_number",
+            "line",
+            F.col("doc").isNotNull().alias("valid"),
+            F.try_variant_get("doc", "$.member_id", "string").alias("member_id"),
+        )
+        .join(files.select("file_path", "load_run_at"), "file_path")
+        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    warehouse.append(
+        "redemption_landing",
+        classified.where(F.col("valid")).select(
+            "member_id",
+            F.col("line").alias("raw_payload"),
+            F.col("load_run_at").alias("ingestion_timestamp"),
+            F.col("file_path").alias("source_file_name"),
+            F.col("line_number").alias("source_file_row_number"),
+        ),
+        batch,
+    )
+    as_parsed = classified.withColumn("doc", F.when(F.col("valid"), F.lit(True)))
+    warehouse.append("rejected_lines", rejected_from_parsed(as_parsed), batch)
+    stats = files_with_stats(files, line_stats(_lines_of(inputs.member_lines, files), as_parsed))
     warehouse.append("ingestion_logs", audit_rows(stats, previous_log, ctx), batch)
-    return batch
+    return LandedBatch(batch, classified)
 
 
 class PipelineRun:
@@ -125,17 +163,21 @@ class PipelineRun:
         previous = self.inputs.load_history.select("log_id")
         if own_log is not None:
             previous = previous.unionByName(own_log.select("log_id"))
-        batch = land_files(self.inputs, wh, ctx, new_files, previous)
+        landed = land_files(self.inputs, wh, ctx, new_files, previous)
 
         # Merge this batch's transactions into the stored feed.
         stored_feed = wh.read("raw_redemption_feed")
         if stored_feed is None:
             stored_feed = redemptions.stored_feed(self.inputs.redemption_txn_state)
         merged = stored_feed
-        if batch is not None:
-            landed = wh.read_appended("redemption_landing", self.schema("redemption_landing"), [batch])
-            merged = redemptions.merge_feed(stored_feed, redemptions.flatten_landed(landed))
+        if landed is not None:
+            batch_rows = wh.read_appended(
+                "redemption_landing", self.schema("redemption_landing"), [landed.batch]
+            )
+            merged = redemptions.merge_feed(stored_feed, redemptions.flatten_landed(batch_rows))
         b.pin("raw_redemption_feed", wh.write("raw_redemption_feed", merged.select(*redemptions.FEED_COLUMNS)))
+        if landed is not None:
+            landed.release()
 
         # Staging, rebuilt from everything landed so far.
         b.pin("member_landing", self.stored("member_landing"))

@@ -127,7 +127,12 @@ def land_redemption_lines(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 def rejected_redemption_lines(lines: DataFrame) -> DataFrame:
     """Dead letters of landing: redemption lines that are not one JSON object."""
-    return classify_redemption_lines(lines).where(F.col("doc").isNull()).select(
+    return rejected_from_parsed(classify_redemption_lines(lines))
+
+
+def rejected_from_parsed(parsed: DataFrame) -> DataFrame:
+    """Rejected rows from lines already parsed into `doc`."""
+    return parsed.where(F.col("doc").isNull()).select(
         F.col("file_path").alias("source_file_name"),
         F.col("line_number").alias("source_file_row_number"),
         F.col("line").alias("raw_line"),
