@@ -121,13 +121,13 @@ class LoyaltyBuild:
 
     @node
     def raw_redemption_feed(self) -> DataFrame:
-        return self._reused(
-            redemptions.merge_feed(self.stored_feed, self.flattened).select(*redemptions.FEED_COLUMNS)
-        )
+        return redemptions.merge_feed(self.stored_feed, self.flattened).select(*redemptions.FEED_COLUMNS)
 
     @node
     def redemption_routed(self) -> DataFrame:
-        return redemptions.route_redemptions(redemptions.type_redemptions(self.raw_redemption_feed))
+        return self._reused(
+            redemptions.route_redemptions(redemptions.type_redemptions(self.raw_redemption_feed))
+        )
 
     @node
     def redemptions_with_members(self) -> DataFrame:
