@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from feedwright.plans import analytics, members, operations, quality, redemptions, runs
 from feedwright.plans.build import LoyaltyBuild
 from feedwright.plans.warehouse import Warehouse
-from feedwright.session import RunContext, checkpoint_dir
+from feedwright.session import RunContext, checkpoint_dir, wall_clock
 from feedwright.sources import audit
 from feedwright.sources.feeds import FeedTables
 from feedwright.sources.landing import rejected_redemption_lines
@@ -225,7 +225,7 @@ def orphan_recovery_candidates(
     inputs = FeedTables.from_folder(spark, folder)
     ctx = RunContext(as_of=REPORTING_DATE)
     earlier = LoyaltyBuild(
-        inputs.with_files(F.col("load_run_at") < F.lit(earlier_before).cast("timestamp_ntz")), ctx
+        inputs.with_files(F.col("load_run_at") < wall_clock(earlier_before)), ctx
     )
     now = LoyaltyBuild(inputs, ctx)
     return analytics.orphan_recovery_candidates(earlier.orphan_redemptions, now.stg_members)

@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import age_group, days_between, partner_type, stale_flag, tier_name
+from feedwright.session import wall_clock
 
 HOME_PARTNER = "ORBITMILES"
 
@@ -49,7 +50,7 @@ def fct_member_redemptions(stg_with_members: DataFrame, run_ts, home_partner: st
         days_between(c("member_last_flight_date"), c("txn_date")).alias("days_since_last_flight_at_txn"),
         stale_flag(c("member_last_flight_date"), c("txn_date")).alias("was_stale_at_redemption"),
         c("ingestion_timestamp").alias("redemption_ingestion_timestamp"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("mart_loaded_at"),
+        wall_clock(run_ts).alias("mart_loaded_at"),
     )
 
 
@@ -97,5 +98,5 @@ def agg_country_redemption_summary(fact: DataFrame, run_ts) -> DataFrame:
         F.coalesce(F.col("_stale_miles"), F.lit(0)).cast("decimal(38,0)").alias("stale_member_miles_redeemed"),
         "earliest_txn_date",
         "latest_txn_date",
-        F.lit(run_ts).cast("timestamp_ntz").alias("mart_loaded_at"),
+        wall_clock(run_ts).alias("mart_loaded_at"),
     )

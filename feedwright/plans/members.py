@@ -18,6 +18,7 @@ from feedwright.functions import (
 from feedwright.operators.latest import latest_per_key
 from feedwright.operators.lookup import normalise_code, standardize
 from feedwright.operators.rules import CLEAN, QUARANTINED, UNROUTED, Rule, RuleSet
+from feedwright.session import wall_clock
 
 VALID_TIERS = ("GLD", "SLV", "PLT", "BRZ")
 VALID_ACTIVE_FLAGS = ("A", "I")
@@ -156,7 +157,7 @@ def quarantine_members(routed: DataFrame, run_ts) -> DataFrame:
         "source_file_name",
         "source_file_row_number",
         RuleSet.reason(F.col("failed_rules")).alias("quarantine_reason"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("quarantined_at"),
+        wall_clock(run_ts).alias("quarantined_at"),
     )
 
 
@@ -234,5 +235,5 @@ def country_member_tables(members: DataFrame, run_ts) -> DataFrame:
     return members.where(F.col("country").isin(*COUNTRY_MARTS)).select(
         *MEMBER_COLUMNS,
         mart.alias("mart_table"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("mart_loaded_at"),
+        wall_clock(run_ts).alias("mart_loaded_at"),
     )

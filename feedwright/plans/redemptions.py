@@ -10,6 +10,7 @@ from feedwright.operators.latest import latest_per_key, merge_latest
 from feedwright.operators.merge import conform
 from feedwright.operators.rules import CLEAN, QUARANTINED, UNROUTED, Rule, RuleSet
 from feedwright.operators.skew import join_dimension
+from feedwright.session import wall_clock
 
 VALID_STATUSES = ("COMPLETED", "PENDING", "CANCELLED")
 
@@ -224,7 +225,7 @@ def quarantine_redemptions(routed: DataFrame, run_ts) -> DataFrame:
         "ingestion_timestamp",
         "source_file_name",
         RuleSet.reason(F.col("failed_rules")).alias("quarantine_reason"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("quarantined_at"),
+        wall_clock(run_ts).alias("quarantined_at"),
     )
 
 
@@ -248,7 +249,7 @@ def orphan_redemptions(attached: DataFrame, quarantined_members: DataFrame, run_
         F.when(F.col("_held"), F.lit(MEMBER_QUARANTINED))
         .otherwise(F.lit(MEMBER_UNKNOWN))
         .alias("orphan_reason"),
-        F.lit(run_ts).cast("timestamp_ntz").alias("detected_at"),
+        wall_clock(run_ts).alias("detected_at"),
     )
 
 

@@ -22,7 +22,7 @@ from feedwright.operators.merge import after_watermark, upsert, watermark
 from feedwright.plans import marts, members, quality, redemptions
 from feedwright.plans.build import LoyaltyBuild
 from feedwright.plans.warehouse import Warehouse
-from feedwright.session import RunContext
+from feedwright.session import RunContext, wall_clock
 from feedwright.sources.audit import AUDIT_SCHEMA, audit_rows, files_with_stats, line_stats, unloaded_files
 from feedwright.sources.feeds import FeedTables
 from feedwright.sources.landing import classify_redemption_lines, rejected_from_parsed
@@ -301,7 +301,7 @@ def incremental_refresh(
     home_partner: str = marts.HOME_PARTNER,
 ) -> DataFrame:
     """Run 1 on files loaded before `split_at`, run 2 on all listed files; counts after run 2."""
-    early = inputs.with_files(F.col("load_run_at") < F.lit(split_at).cast("timestamp_ntz"))
+    early = inputs.with_files(F.col("load_run_at") < wall_clock(split_at))
     refresh(spark, early, warehouse, ctx, home_partner).collect()
     return refresh(spark, inputs, warehouse, ctx, home_partner)
 
@@ -343,7 +343,7 @@ def daily_replay(
             continue
         if max_runs is not None and performed >= max_runs:
             break
-        files = inputs.feed_files.where(F.col("load_run_at") == F.lit(run_at).cast("timestamp_ntz"))
+        files = inputs.feed_files.where(F.col("load_run_at") == wall_clock(run_at))
         scoped = LoyaltyBuild(inputs.restricted_to(files), ctx)
         batch = f"run{index:06d}"
         warehouse.append("member_landing", scoped.member_landing, batch)
@@ -364,7 +364,7 @@ def daily_replay(
         warehouse.write(
             REPLAY_PROGRESS,
             spark.range(1).select(
-                F.lit(index).alias("run_index"), F.lit(run_at).cast("timestamp_ntz").alias("load_run_at")
+                F.lit(index).alias("run_index"), wall_clock(run_at).alias("load_run_at")
             ),
             version=index,
         )

@@ -8,7 +8,8 @@ import tempfile
 import uuid
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
@@ -47,6 +48,14 @@ def checkpoint(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def wall_clock(value: dt.datetime) -> Column:
+    """A timestamp without time zone holding exactly the given wall-clock time.
+
+    Built from text, so neither the Python process's zone nor the session's zone shifts it.
+    """
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 @dataclass(frozen=True)
 class RunContext:
     """Values that replace the clock and the user for one run, so reruns are reproducible.
