@@ -42,18 +42,22 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
 
 # Landing and the audit log -----------------------------------------------------------
 def land_member_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Member landing rows: positional text fields of every line but each file's first, with lineage."""
     return _build(spark, folder).member_landing
 
 
 def land_redemption_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """Redemption landing rows: each line that is one JSON object, member_id promoted, with lineage."""
     return _build(spark, folder).redemption_landing
 
 
 def rejected_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead letters of landing: redemption lines that are not one JSON object."""
     return rejected_redemption_lines(FeedTables.from_folder(spark, folder).redemption_lines)
 
 
 def landing_row_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Row count of each landing table after loading every listed file."""
     b = _build(spark, folder)
     return b.member_landing.agg(F.count(F.lit(1)).alias("record_count")).select(
         F.lit("member_landing").alias("table_name"), "record_count"
@@ -71,6 +75,7 @@ def _file_stats(inputs: FeedTables) -> DataFrame:
 
 
 def ingestion_audit_log(spark: SparkSession, folder: str) -> DataFrame:
+    """One audit row per listed file: rows parsed, loaded and rejected, first error line, status."""
     inputs = FeedTables.from_folder(spark, folder)
     return audit.audit_rows(_file_stats(inputs), inputs.load_history, RunContext(as_of=REPORTING_DATE))
 
@@ -103,75 +108,92 @@ def load_new_files_once(spark: SparkSession, folder: str, warehouse: str | None
 
 
 def audit_log_newest_first(spark: SparkSession, folder: str) -> DataFrame:
+    """The earlier loader log, newest first, with an explicit position."""
     return audit.newest_first(FeedTables.from_folder(spark, folder).load_history)
 
 
 def member_line_shape(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member file: header, data, trailer and other lines, and data lines with too few or many fields."""
     return operations.member_line_shape(FeedTables.from_folder(spark, folder).member_lines)
 
 
 def repeated_file_deliveries(spark: SparkSession, folder: str) -> DataFrame:
+    """Files delivered more than once under different folders, and whether their lines are identical."""
     inputs = FeedTables.from_folder(spark, folder)
     lines = inputs.member_lines.unionByName(inputs.redemption_lines)
     return operations.repeated_file_deliveries(inputs.feed_files, lines)
 
 
 def feed_health_by_source(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source system and feed: files, empty, late and resent files, lines, rejects and landed rows."""
     return operations.feed_health_by_source(_file_stats(FeedTables.from_folder(spark, folder)))
 
 
 # Members --------------------------------------------------------------------------------
 def typed_member_records(spark: SparkSession, folder: str) -> DataFrame:
+    """Every landed member row typed: trimmed text, codes, standard country, dates, age, staleness."""
     return members.typed_member_records(_build(spark, folder).member_typed)
 
 
 def standardize_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Every raw country value with its cleaned form, standard code and whether the seed knows it."""
     b = _build(spark, folder)
     return members.standardize_country(b.member_landing, b.inputs.country_aliases)
 
 
 def stg_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean current members: all rules true, one row per member, the latest flight winning."""
     return _build(spark, folder).stg_members
 
 
 def quarantine_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Member rows failing any rule, with their landed values and every failed rule code."""
     return _build(spark, folder).quarantine_members
 
 
 def unrouted_members(spark: SparkSession, folder: str) -> DataFrame:
+    """Member rows neither clean nor quarantined because a NULL tier or flag leaves a rule unknown."""
     return _build(spark, folder).unrouted_members
 
 
 def member_rule_failures_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member file and rule: failing rows and all rows of the file."""
     return members.member_rule_failures_by_file(_build(spark, folder).member_routed, REPORTING_DATE)
 
 
 def member_country_moves(spark: SparkSession, folder: str) -> DataFrame:
+    """Members whose clean rows name several countries, with the first and the current one."""
     return members.member_country_moves(_build(spark, folder).member_routed)
 
 
 def country_member_tables(spark: SparkSession, folder: str) -> DataFrame:
+    """The five country member marts as one table tagged with each member's mart."""
     return _build(spark, folder).country_member_tables
 
 
 def member_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean members counted by country, tier name, age group and staleness."""
     return analytics.member_mix_by_country(_build(spark, folder).stg_members)
 
 
 # Redemptions ----------------------------------------------------------------------------
 def flatten_redemption_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """One text row per transaction of every landed redemption document."""
     return _build(spark, folder).flattened
 
 
 def raw_redemption_feed(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feed merged with all flattened transactions, latest version per txn_id."""
     return _build(spark, folder).raw_redemption_feed
 
 
 def txn_state_schema_sync(spark: SparkSession, folder: str) -> DataFrame:
+    """The stored feed reshaped from its older layout to the current columns."""
     return redemptions.sync_state_schema(FeedTables.from_folder(spark, folder).redemption_txn_state)
 
 
 def new_rows_since_watermark(spark: SparkSession, folder: str) -> DataFrame:
+    """Flattened transactions ingested after the last successful load in the loader log."""
     b = _build(spark, folder)
     return analytics.new_rows_since_watermark(b.flattened, b.inputs.load_history)
 
@@ -181,40 +203,49 @@ def _versions(b: LoyaltyBuild) -> DataFrame:
 
 
 def redemption_resend_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions sent more than once: versions, first and last status, whether anything changed."""
     return analytics.redemption_resend_changes(_versions(_build(spark, folder)))
 
 
 def status_transition_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Resent transactions counted by their first and last status."""
     return analytics.status_transition_counts(redemption_resend_changes(spark, folder))
 
 
 def txn_id_member_conflicts(spark: SparkSession, folder: str) -> DataFrame:
+    """Transaction ids sent under more than one member id."""
     return analytics.txn_id_member_conflicts(_versions(_build(spark, folder)))
 
 
 def typed_redemption_records(spark: SparkSession, folder: str) -> DataFrame:
+    """The merged feed typed: trimmed ids and partner, upper-case status, dates, whole-number miles."""
     return redemptions.type_redemptions(_build(spark, folder).raw_redemption_feed).select(
         *redemptions.TYPED_COLUMNS
     )
 
 
 def unrouted_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Transactions neither clean nor quarantined because a NULL status leaves the status rule unknown."""
     return _build(spark, folder).unrouted_redemptions
 
 
 def redemption_rule_failures_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per source file and rule: failing merged transactions and all of the file's transactions."""
     return redemptions.redemption_rule_failures_by_file(_build(spark, folder).redemption_routed)
 
 
 def stg_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean current transactions of clean members, one per txn_id, latest version winning."""
     return _build(spark, folder).stg_redemptions
 
 
 def quarantine_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Merged transactions failing any rule, raw text kept, with failed codes and a record id."""
     return _build(spark, folder).quarantine_redemptions
 
 
 def orphan_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+    """Valid transactions whose member is not clean, one per file and txn_id, with the reason."""
     return _build(spark, folder).orphan_redemptions
 
 
@@ -232,6 +263,7 @@ def orphan_recovery_candidates(
 
 
 def routing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every landed member row and merged transaction ended up; outcomes sum to the inputs."""
     b = _build(spark, folder)
     return analytics.routing_reconciliation(
         b.member_routed, b.stg_members, b.redemption_routed, b.redemptions_with_members, b.stg_redemptions
@@ -239,16 +271,19 @@ def routing_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """Dead-letter rows of both quarantine tables counted by their full reason."""
     b = _build(spark, folder)
     return analytics.quarantine_reason_summary(b.quarantine_members, b.quarantine_redemptions)
 
 
 # Marts ----------------------------------------------------------------------------------
 def fct_member_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+    """The transaction fact: each clean transaction with its member's current profile."""
     return _build(spark, folder).fct_member_redemptions
 
 
 def agg_country_redemption_summary(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact summarised by member country, partner, partner type and status."""
     return _build(spark, folder).agg_country_redemption_summary
 
 
@@ -264,31 +299,38 @@ def fact_country_date_slice(spark: SparkSession, folder: str, warehouse: str | N
 
 
 def redemption_arrival_lag(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean transactions bucketed by days from transaction date to ingestion."""
     return analytics.redemption_arrival_lag(_build(spark, folder).stg_redemptions)
 
 
 def approx_redeeming_members_by_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct redeeming members per country, estimated with a mergeable sketch."""
     return analytics.approx_redeeming_members_by_country(_build(spark, folder).fct_member_redemptions)
 
 
 def approx_miles_quantiles_by_partner_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Median, 90th and 99th percentile of miles per partner type, from a quantile sketch."""
     return analytics.approx_miles_quantiles_by_partner_type(_build(spark, folder).fct_member_redemptions)
 
 
 def member_redemption_totals(spark: SparkSession, folder: str) -> DataFrame:
+    """Per member: transactions and miles, all statuses and completed only, first and last date."""
     return analytics.member_redemption_totals(_build(spark, folder).fct_member_redemptions)
 
 
 def monthly_redemptions_by_partner_type(spark: SparkSession, folder: str) -> DataFrame:
+    """Monthly transactions, miles and members by partner type and status."""
     return analytics.monthly_redemptions_by_partner_type(_build(spark, folder).fct_member_redemptions)
 
 
 def dormant_redeemers(spark: SparkSession, folder: str) -> DataFrame:
+    """Stale clean members who still redeem, with their redemption activity."""
     b = _build(spark, folder)
     return analytics.dormant_redeemers(b.stg_members, b.fct_member_redemptions, REPORTING_DATE)
 
 
 def partner_spelling_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """Partner names sent under spellings that differ only in case or outer white space."""
     return analytics.partner_spelling_variants(_build(spark, folder).flattened)
 
 
@@ -298,38 +340,47 @@ def _tables(b: LoyaltyBuild):
 
 
 def check_not_null(spark: SparkSession, folder: str) -> DataFrame:
+    """NULL counts of the declared not-null columns, where above zero."""
     return quality.check_not_null(_tables(_build(spark, folder)))
 
 
 def check_unique(spark: SparkSession, folder: str) -> DataFrame:
+    """Values repeated in columns declared unique."""
     return quality.check_unique(_tables(_build(spark, folder)))
 
 
 def check_accepted_values(spark: SparkSession, folder: str) -> DataFrame:
+    """Values outside the accepted lists of coded columns; NULL passes."""
     return quality.check_accepted_values(_tables(_build(spark, folder)))
 
 
 def check_redemptions_have_member(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean transactions whose member is not a clean member."""
     return quality.check_redemptions_have_member(_tables(_build(spark, folder)))
 
 
 def check_clean_not_quarantined(spark: SparkSession, folder: str) -> DataFrame:
+    """Landed member lines that are both clean and quarantined."""
     return quality.check_clean_not_quarantined(_tables(_build(spark, folder)))
 
 
 def check_member_in_one_country(spark: SparkSession, folder: str) -> DataFrame:
+    """Members found in more than one country mart."""
     return quality.check_member_in_one_country(_tables(_build(spark, folder)))
 
 
 def check_table_contract(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean member values longer than the declared column widths."""
     return quality.check_table_contract(_tables(_build(spark, folder)))
 
 
 def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
+    """One PASS or FAIL row per data-quality check."""
     return quality.data_quality_report(_tables(_build(spark, folder)))
 
 
 def check_seed_aliases(spark: SparkSession, folder: str) -> DataFrame:
+    """Country alias seed rows breaking a seed rule."""
     return quality.check_seed_aliases(FeedTables.from_folder(spark, folder).country_aliases)
 
 
