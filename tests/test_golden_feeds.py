@@ -194,3 +194,33 @@ def test_every_row_ends_up_somewhere(build):
         + build.redemption_routed.where(F.col("routing") != "clean").count()
     )
     assert total == build.raw_redemption_feed.count()
+
+
+def test_landing_from_files_equals_landing_from_line_tables(spark, build):
+    import os
+    import tempfile
+
+    from feedwright.sources.files import land_member_files, land_redemption_files
+
+    root = tempfile.mkdtemp(prefix="feeds-", dir="/tmp")
+    for name, text in [("members_1.txt", MEMBERS_1), ("members_2.txt", MEMBERS_2),
+                       ("redemptions_1.json", REDEMPTIONS_1), ("redemptions_2.json", REDEMPTIONS_2)]:
+        folder = "members" if name.startswith("members") else "redemptions"
+        os.makedirs(os.path.join(root, folder), exist_ok=True)
+        with open(os.path.join(root, folder, name), "w", encoding="utf-8", newline="") as f:
+            f.write(text + "\n")
+    listing = build.inputs.feed_files.withColumn(
+        "file_path",
+        F.concat(F.when(F.col("feed") == "member", F.lit("members/")).otherwise(F.lit("redemptions/")), "file_path"),
+    )
+    members = land_member_files(spark, root, listing)
+    redemptions = land_redemption_files(spark, root, listing)
+
+    def strip(df):
+        return sorted(
+            (tuple(r) for r in df.withColumn("source_file_name", F.regexp_replace("source_file_name", "^[a-z]+/", "")).collect()),
+            key=str,
+        )
+
+    assert strip(members) == strip(build.member_landing)
+    assert strip(redemptions) == strip(build.redemption_landing)
