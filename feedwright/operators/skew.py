@@ -22,7 +22,8 @@ HOT_KEYS_PER_PARTITION = 4
 
 
 def default_min_share(spark: SparkSession) -> float:
-    partitions = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
+    setting = spark.conf.get("spark.sql.shuffle.partitions", "200")
+    partitions = int(setting) if str(setting).isdigit() else 200
     return 1.0 / (HOT_KEYS_PER_PARTITION * max(partitions, 1))
 
 
