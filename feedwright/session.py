@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import getpass
+import re
 import tempfile
 import uuid
 from dataclasses import dataclass, field
@@ -26,7 +27,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
         return current
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if not configured:
-        if not sc.master.startswith("local"):
+        if not re.match(r"local(\[|$)", sc.master):
             raise RuntimeError(
                 f"{CHECKPOINT_CONF} is not set: lineage cuts need a folder shared by all executors"
             )
