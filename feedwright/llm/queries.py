@@ -15,6 +15,7 @@ from feedwright.llm import (
     mixing,
     near_dedup,
     packing,
+    passage_dedup,
     quality_model,
     quality_rules,
     web_archive,
@@ -40,6 +41,11 @@ def tokenizer_json(folder: str | None = None) -> str:
         return file.read()
 
 
+def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once all passages of 400 bytes that occur twice are removed."""
+    return passage_dedup.drop_repeated_passages(_table(spark, folder, "documents"), span=400)
+
+
 def predict_language(spark: SparkSession, folder: str) -> DataFrame:
     """Language of every document, learnt from those outside the held-out quarter."""
     docs = _table(spark, folder, "documents")
