@@ -162,7 +162,7 @@ def train(labelled: DataFrame, docs_per_language: int = 400, seed: int = 7) -> b
     sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
+        rows = pd.concat([pd.DataFrame(columns=["lang", "text", "n"]), *batches], ignore_index=True)
         samples: dict[str, list[np.ndarray]] = {}
         for lang, text in rows.loc[rows["n"] % 5 != 0, ["lang", "text"]].itertuples(index=False):
             if len(codes := letters(text)):

@@ -58,10 +58,9 @@ def find_anchors(docs: DataFrame, span: int) -> DataFrame:
                     at, grams = anchors(np.frombuffer(data, np.uint8), span, GRAM)
                     contexts = [_signed(xxh3_64_intdigest(b"".join(_around(data, i, span)))) for i in at.tolist()]
                     out.append(pd.DataFrame({"at": at, "gram": grams.view(np.int64), "context": contexts}).assign(doc_id=doc_id, text_hash=text_hash))
-                found = pd.concat(out)
-                yield found.astype({"doc_id": "Int64"})[["doc_id", "text_hash", "at", "gram", "context"]]
+                yield pd.concat(out).astype({"doc_id": "Int64"})[["doc_id", "text_hash", "at", "gram", "context"]]
 
-    return docs.mapInPandas(find, "doc_id long, text_hash long, at int, gram long, context long")
+    return docs.mapInPandas(find, "doc_id long, text_hash int, at int, gram long, context long")
 
 
 def _texts_with(docs: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
@@ -69,7 +68,7 @@ def _texts_with(docs: DataFrame, places: DataFrame, *columns: str) -> DataFrame:
     own = places.groupBy("doc_id", "text_hash").agg(F.collect_list(F.struct(*columns)).alias("places"))
     own = own.withColumnRenamed("doc_id", "_id").withColumnRenamed("text_hash", "_hash")
     same = docs["doc_id"].eqNullSafe(F.col("_id")) & (docs["text_hash"] == F.col("_hash"))
-    return docs.dropDuplicates(["doc_id", "text_hash"]).join(own, same).select("text", "places")
+    return docs.join(own, same).select("text", "places")
 
 
 def _keys(before: bytes, after: bytes) -> tuple[bytes, bytes]:
@@ -141,10 +140,13 @@ def neighbours(docs: DataFrame, chosen: DataFrame, span: int) -> DataFrame:
                 yield pd.DataFrame(out, columns=["part", "run"])
 
     def merged(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True)
-        for part, own in rows.groupby("part"):
+        parts: dict[int, list[bytes]] = {}
+        for batch in batches:
+            for part, run in batch.itertuples(index=False):
+                parts.setdefault(part, []).append(bytes(run))
+        for part, own in parts.items():
             forward, last, best, found = part < ranges, None, (0, 0), []
-            for key, shared, name in merge([decode(bytes(r)) for r in own["run"]]):
+            for key, shared, name in merge([decode(r) for r in own]):
                 now, near = (key, name, _split(key, forward, span)), (0, 0)
                 if last and shared >= GRAM and not (key == last[0] and (name is None or last[1] is None)):
                     before, after = (_shared(x, y) for x, y in zip(last[2], now[2], strict=True))
@@ -221,7 +223,7 @@ def drop_repeated_passages(docs: DataFrame, span: int = 400) -> DataFrame:
     judged on the given text. A null text is empty and loses nothing. A repeated row counts as
     another document, so both lose what they share.
     """
-    docs = docs.select(F.col("doc_id").cast("long"), "text", F.xxhash64("text").alias("text_hash"))
+    docs = docs.select(F.col("doc_id").cast("long"), "text", F.hash("text").alias("text_hash"))
     spans = repeated_spans(docs.select("doc_id", "text_hash", "text"), span)
     spans = spans.withColumnRenamed("doc_id", "_id").withColumnRenamed("text_hash", "_hash")
     same: Column = docs["doc_id"].eqNullSafe(F.col("_id")) & (docs["text_hash"] == F.col("_hash"))

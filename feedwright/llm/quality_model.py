@@ -136,9 +136,9 @@ def train(labelled: DataFrame, label: str = "quality", sample: int = 4000, seed:
     texts = known.join(F.broadcast(ids.drop("n")), ["doc_id", "label"])
 
     def fit(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        rows = pd.concat(list(batches), ignore_index=True).sort_values("doc_id")
+        rows = pd.concat([pd.DataFrame(columns=["doc_id", "label", "text"]), *batches], ignore_index=True).sort_values("doc_id")
         if rows["label"].nunique() == 2:
-            net = fit_network(rows["text"].tolist(), rows["label"].to_numpy())
+            net = fit_network(rows["text"].tolist(), rows["label"].to_numpy(int))
             yield pd.DataFrame({f.name: [getattr(net, f.name).tobytes()] for f in fields(net)})
 
     found = texts.repartition(1).mapInPandas(fit, ", ".join(f"{f.name} binary" for f in fields(ByteNetwork))).collect()
