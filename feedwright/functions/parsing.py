@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from feedwright.functions.text import trim_spaces
 
-_EIGHT_DIGITS = r"^[0-9]{8}$"
+_EIGHT_DIGITS = r"\A[0-9]{8}\z"
 # Optional sign, digits, optional fraction: no separators, letters or exponent.
-_PLAIN_DECIMAL = r"^[+-]?[0-9]+(\.[0-9]+)?$"
+_PLAIN_DECIMAL = r"\A[+-]?[0-9]+(\.[0-9]+)?\z"
 
 
 def _real_date(text: Column, pattern: str, year_at: int) -> Column:

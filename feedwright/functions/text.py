@@ -33,3 +33,10 @@ def split_fields(line: Column, delimiter: str = "|") -> Column:
 def field(fields: Column, position: int) -> Column:
     """1-based positional field; NULL when the record is too short."""
     return F.get(fields, position - 1)
+
+
+def clock_text(c: Column, digits: int = 0) -> Column:
+    """A timestamp as 'yyyy-MM-dd HH:mm:ss' with `digits` of the fraction, in no time zone but its own."""
+    text = c.cast("string")
+    second = F.substring(text, 1, 19)
+    return F.concat(second, F.lit("."), F.rpad(F.substring(text, 21, digits), digits, "0")) if digits else second

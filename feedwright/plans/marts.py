@@ -55,14 +55,16 @@ def fct_member_redemptions(stg_with_members: DataFrame, run_ts, home_partner: st
 def _rounded_mean(total: str, rows: str, scale: int = 2):
     """total / rows rounded half away from zero to `scale` places, computed exactly.
 
-    Spark's decimal division keeps six places and rounds, which would round twice; here the
-    magnitude is the integer quotient (2 * 10^scale * |total| + rows) div (2 * rows).
+    Spark's decimal division keeps six places and rounds, which would round twice, and integer
+    division returns 64 bits. So the whole part is an exact decimal division, and only the
+    remainder, which is smaller than the row count, is divided as an integer.
     """
     factor = 10**scale
-    numerator = f"(abs({total}) * {2 * factor} + {rows})"
-    whole = F.expr(f"{numerator} div (2 * {rows})")
-    signed = F.when(F.col(total) < 0, -whole).otherwise(whole)
-    return (signed.cast("decimal(38,0)") / F.lit(factor)).cast(f"decimal(38,{scale})")
+    rest = f"(abs({total}) % {rows})"
+    whole = F.expr(f"(abs({total}) - {rest}) / {rows}").cast("decimal(38,0)")
+    hundredths = F.expr(f"({rest} * {2 * factor} + {rows}) div (2 * {rows})")
+    size = whole + (hundredths.cast("decimal(20,0)") / F.lit(factor)).cast(f"decimal(20,{scale})")
+    return F.when(F.col(total) < 0, -size).otherwise(size).cast(f"decimal(38,{scale})")
 
 
 def agg_country_redemption_summary(fact: DataFrame, run_ts) -> DataFrame:

@@ -6,11 +6,13 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions import parse_compact_date, parse_whole_number, trim_spaces
+from feedwright.functions.text import clock_text
 from feedwright.operators.latest import latest_per_key, merge_latest
 from feedwright.operators.merge import conform
 from feedwright.operators.rules import CLEAN, QUARANTINED, UNROUTED, Rule, RuleSet
 from feedwright.operators.skew import join_dimension
 from feedwright.session import wall_clock
+from feedwright.sources.landing import json_object
 
 VALID_STATUSES = ("COMPLETED", "PENDING", "CANCELLED")
 
@@ -109,7 +111,7 @@ def flatten_documents(docs: DataFrame) -> DataFrame:
 
 def flatten_landed(landed: DataFrame) -> DataFrame:
     """flatten_documents over landed redemption rows (raw_payload holds the JSON text)."""
-    return flatten_documents(landed.withColumn("doc", F.try_parse_json("raw_payload")))
+    return flatten_documents(landed.withColumn("doc", json_object(F.col("raw_payload"))))
 
 
 def sync_state_schema(state: DataFrame) -> DataFrame:
@@ -210,7 +212,7 @@ def quarantine_redemptions(routed: DataFrame, run_ts) -> DataFrame:
             F.coalesce(F.col("raw_member_id"), F.lit("")),
             F.coalesce(F.col("raw_txn_date"), F.lit("")),
             F.coalesce(F.col("source_file_name"), F.lit("")),
-            F.coalesce(F.date_format("ingestion_timestamp", "yyyy-MM-dd HH:mm:ss.SSS"), F.lit("")),
+            F.coalesce(clock_text(F.col("ingestion_timestamp"), 3), F.lit("")),
         )
     )
     return failed.select(

@@ -78,15 +78,34 @@ def land_member_lines(
     )
 
 
+# A JSON string, or a number that stands as a value: after white space, ',', '[' or ':' and before
+# white space, ',', ']' or '}'.
+_STRING_OR_NUMBER = (
+    r'("(?:[^"\\]++|\\.)*+")|'
+    r"((?<=[ \t\r\n,\[:])-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?=[ \t\r\n,\]}]))"
+)
+# Control characters are no valid part of a JSON text, so they can mark places in one.
+_OPEN, _CLOSE, _END = "\x01", "\x02", "end of line"
+
+
+def _numbers_as_strings(text: Column) -> Column:
+    """The JSON text with every number put in quotes, so a parser keeps its digits as written."""
+    marked = F.regexp_replace(text, F.lit(_STRING_OR_NUMBER), F.lit(f"$1{_OPEN}$2{_CLOSE}"))
+    after_strings_gone = F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit(""))
+    return F.translate(after_strings_gone, _OPEN + _CLOSE, '""')
+
+
 def json_object(text: Column) -> Column:
-    """The parsed document when the text is exactly one JSON object, else NULL.
+    """The parsed document when the text is exactly one JSON object, else NULL; its numbers become text.
 
-    Spark's JSON-to-variant parser rejects malformed text and duplicate keys but stops after
-    the first value, so the text must also start with '{' and end with '}' (JSON white space
-    allowed around it).
+    Spark's JSON-to-variant parser rejects malformed text and duplicate keys but stops after the
+    first value. So the text is read as the first of two elements of an array, which more text
+    after the object breaks or lengthens.
     """
-    shaped = text.rlike(r"^[ \t\r\n]*\{") & text.rlike(r"\}[ \t\r\n]*$")
-    return F.when(shaped, F.try_parse_json(text))
+    shaped = text.rlike(r"\A[ \t\r\n]*\{") & ~text.rlike(f"[{_OPEN}{_CLOSE}]")
+    pair = F.try_parse_json(F.concat(F.lit("["), _numbers_as_strings(text), F.lit(f',"{_END}"]')))
+    alone = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
+    return F.when(shaped & alone, F.try_variant_get(pair, "$[0]", "variant"))
 
 
 def classify_redemption_lines(lines: DataFrame) -> DataFrame:
