@@ -20,30 +20,24 @@ from feedwright.llm.hashing import mix, word_hashes
 #: Samples of a fingerprint, each kept as 16 bits.
 SAMPLES = 64
 #: Texts whose samples are drawn together.
-TOGETHER = 96
-_STREAMS = mix(np.arange(1, 3 * SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15))
+TOGETHER = 48
+_STREAMS = mix(np.arange(1, 2 * SAMPLES + 1, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)).reshape(2, SAMPLES, 1)
 
 
-def _uniform_pairs(terms: np.ndarray, stream: int) -> tuple[np.ndarray, np.ndarray]:
-    """Two uniform variates in (0, 1) for each term and sample, always the same for a term."""
-    bits = mix(terms[:, None] ^ _STREAMS[None, stream * SAMPLES : (stream + 1) * SAMPLES])
-    scale = np.float32(2.0**-24)
-    high = (bits >> np.uint64(40)).astype(np.float32)
-    low = ((bits >> np.uint64(8)) & np.uint64(0xFFFFFF)).astype(np.float32)
-    return (high + np.float32(0.5)) * scale, (low + np.float32(0.5)) * scale
+def _uniform(bits: np.ndarray, shift: int) -> np.ndarray:
+    """A uniform variate in (0, 1) from 21 of the 64 bits."""
+    return (((bits >> np.uint64(shift)) & np.uint64(0x1FFFFF)).astype(np.float32) + np.float32(0.5)) * np.float32(2.0**-21)
 
 
 def _draws(terms: np.ndarray, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Per term and sample: the sampling key (its logarithm) and the 16 bits that name the draw."""
-    u1, u2 = _uniform_pairs(terms, 0)
-    r = -np.log(u1 * u2)  # Gamma(2, 1)
-    u3, u4 = _uniform_pairs(terms, 1)
-    log_c = np.log(-np.log(u3 * u4))  # the logarithm of another Gamma(2, 1)
-    beta, _ = _uniform_pairs(terms, 2)
-    level = np.floor(np.log(weights.astype(np.float32))[:, None] / r + beta)
-    key = log_c - r * (level - beta) - r
-    name = mix(terms[:, None] + level.astype(np.int64).view(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
-    return key, (name >> np.uint64(48)).astype(np.uint16)
+    """Per sample and term: the sampling key (its logarithm) and the level that the weight reaches."""
+    bits = mix(terms ^ _STREAMS[0])
+    r = -np.log(_uniform(bits, 43) * _uniform(bits, 22))  # Gamma(2, 1)
+    beta = _uniform(bits, 1)
+    bits = mix(terms ^ _STREAMS[1])
+    log_c = np.log(-np.log(_uniform(bits, 43) * _uniform(bits, 22)))  # the logarithm of another Gamma(2, 1)
+    level = np.floor(np.log(weights.astype(np.float32)) / r + beta)
+    return log_c - r * (level - beta + 1), level
 
 
 def fingerprints(texts: Sequence[str | None]) -> np.ndarray:
@@ -57,13 +51,14 @@ def fingerprints(texts: Sequence[str | None]) -> np.ndarray:
         terms, counts = (np.concatenate([counted[i][k] for i in full]) for k in (0, 1))
         both, where = np.unique(mix(terms) + counts.astype(np.uint64), return_index=True)
         row = np.searchsorted(both, mix(terms) + counts.astype(np.uint64))
-        key, name = _draws(terms[where], counts[where])
+        key, level = _draws(terms[where], counts[where])
         begin = 0
         for i in full:
             own = row[begin : begin + len(counted[i][0])]
             begin += len(own)
-            best = own[key[own].argmin(axis=0)]
-            out[at + i] = name[best, np.arange(SAMPLES)]
+            best = own[key.take(own, axis=1).argmin(axis=1)]
+            reached = level[np.arange(SAMPLES), best].astype(np.int64).view(np.uint64)
+            out[at + i] = mix(terms[where[best]] + reached * np.uint64(0xD6E8FEB86659FD93)) >> np.uint64(48)
     return out
 
 
