@@ -9,6 +9,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator, Sequence
 from hashlib import sha256
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -119,7 +120,7 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
     parts = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last: tuple[int | None, str, np.ndarray] | None = None
+        last: tuple[int | None, str] | None = None
         for batch in batches:
             kept = int((~batch["borrowed"]).sum())
             if kept < len(batch) and (kept or last):
@@ -128,12 +129,13 @@ def fingerprint_documents(docs: DataFrame) -> DataFrame:
                 continue
             ids = [None if pd.isna(i) else int(i) for i in batch["doc_id"]]
             texts = [t or "" for t in batch["text"]]
-            own = fingerprints(texts)
             if last is not None:
-                ids, texts, own = [last[0], *ids], [last[1], *texts], np.vstack([last[2], own])
+                ids, texts = [last[0], *ids], [last[1], *texts]
             edited = [t[: len(t) - len(t) // 4] + after[: len(t) // 4] for t, after in zip(texts, texts[1:], strict=False)]
-            changed = fingerprints(edited)
-            last = (ids[-1], texts[-1], own[-1]) if kept == len(batch) else None
+            # Side by side, a text and its edit share the draws of their common words.
+            both = fingerprints([*chain.from_iterable(zip(texts, edited, strict=False)), texts[-1]])
+            own, changed = both[::2], both[1::2]
+            last = (ids[-1], texts[-1]) if kept == len(batch) else None
             yield pd.DataFrame(
                 {
                     "doc_id": pd.array(ids[:-1], "Int64"),
