@@ -99,7 +99,7 @@ def load_new_files_once(spark: SparkSession, folder: str, warehouse: str | None
         return new_files.select(
             "file_path", "feed", "load_run_at", F.lit(0).cast("bigint").alias("rows_loaded")
         )
-    landed.release()
+    landed.commit(wh)
     logged = wh.read_appended("ingestion_logs", audit.AUDIT_SCHEMA, [landed.batch])
     return logged.join(
         inputs.feed_files.select("file_path", "feed", "load_run_at"),

@@ -3,8 +3,9 @@
 A run lands the listed files that its warehouse has not loaded yet, appends their audit rows,
 merges their transactions into the stored feed, rebuilds staging and marts, merges new dead
 letters without deleting old ones, and runs the quality checks after publishing. Every step
-is idempotent for a retried batch: landing batches are named after the files they hold, the
-feed merge ignores versions it already has, and dead letters are upserted by key.
+can be repeated after a stop: a landing batch counts only once its audit rows are stored, which
+happens after its transactions are merged; the feed merge ignores versions it already has, and
+dead letters are upserted by key.
 """
 
 from __future__ import annotations
@@ -39,20 +40,33 @@ RUN_TABLES = [
 APPENDED_TABLES = ("member_landing", "redemption_landing", "rejected_lines", "ingestion_logs")
 
 
-def _batch_id(files: DataFrame) -> str | None:
-    """A name for the batch of files, the same whenever the same files are loaded again.
+_LOAD = "load"
 
-    One aggregate row reaches the driver: the earliest load run and a fingerprint of the paths.
+
+def _next_batch(warehouse: Warehouse) -> str:
+    """The batch after the last completed one; what a stopped load left under that name is replaced."""
+    done = [int(b[len(_LOAD):]) for b in warehouse.batches("ingestion_logs") if b.startswith(_LOAD)]
+    return f"{_LOAD}{max(done, default=0) + 1:06d}"
+
+
+def landed_rows(warehouse: Warehouse, name: str, schema: StructType) -> DataFrame | None:
+    """An appended table as its completed loads left it; None before the first.
+
+    Batches without audit rows belong to loads that stopped and don't count. A FAILED file is loaded
+    again by later runs: of such a file, only the last load's audit row and rejected lines count.
     """
-    row = files.agg(
-        F.count(F.lit(1)).alias("n"),
-        F.min("load_run_at").alias("first_run"),
-        F.sum(F.xxhash64("file_path").cast("decimal(38,0)")).alias("fingerprint"),
-    ).first()
-    if not row["n"]:
-        return None
-    fingerprint = int(row["fingerprint"]) % (1 << 64)
-    return f"{row['first_run']:%Y%m%d%H%M%S}_{row['n']}_{fingerprint:016x}"
+    logged = warehouse.batches("ingestion_logs")
+    rows = warehouse.read_appended(name, schema, [b for b in warehouse.batches(name) if b in set(logged)])
+    if rows is None or name not in ("ingestion_logs", "rejected_lines"):
+        return rows
+    log = warehouse.read_appended("ingestion_logs", AUDIT_SCHEMA, logged)
+    last = (
+        log.select("source_file_name", "log_id", warehouse.batch_of_row().alias("_batch"))
+        .groupBy("source_file_name")
+        .agg(F.max_by("_batch", "log_id").alias("_batch"))
+    )
+    tagged = rows.withColumn("_batch", warehouse.batch_of_row())
+    return tagged.join(last, ["source_file_name", "_batch"], "left_semi").select(*schema.names)
 
 
 def _feed_schema(build: LoyaltyBuild, name: str) -> StructType:
@@ -65,12 +79,15 @@ def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 @dataclass
 class LandedBatch:
-    """A landed batch: its name and its classified redemption lines (cached until `release`)."""
+    """A landed batch: its name, its audit rows and its classified redemption lines (cached until `commit`)."""
 
     batch: str
     classified: DataFrame
+    audit: DataFrame
 
-    def release(self) -> None:
+    def commit(self, warehouse: Warehouse) -> None:
+        """Store the audit rows; from then on the batch counts and its files aren't loaded again."""
+        warehouse.append("ingestion_logs", self.audit, self.batch)
         self.classified.unpersist()
 
 
@@ -81,15 +98,15 @@ def land_files(
     files: DataFrame,
     previous_log: DataFrame | None,
 ) -> LandedBatch | None:
-    """Land the given files as one batch and append their audit rows.
+    """Land the given files as one batch, which counts once it is committed; None without files.
 
     Each redemption line is parsed once for landing: the lines are cached with their
     promoted member_id and a validity flag, which serve the landed rows, the rejected lines
     and the audit counts.
     """
-    batch = _batch_id(files)
-    if batch is None:
+    if files.isEmpty():
         return None
+    batch = _next_batch(warehouse)
     scoped = LoyaltyBuild(inputs.restricted_to(files), ctx, materialize=False)
     warehouse.append("member_landing", scoped.member_landing, batch)
     parsed = classify_redemption_lines(_lines_of(inputs.redemption_lines, files))
@@ -118,8 +135,7 @@ def land_files(
     as_parsed = classified.withColumn("doc", F.when(F.col("valid"), F.lit(True)))
     warehouse.append("rejected_lines", rejected_from_parsed(as_parsed), batch)
     stats = files_with_stats(files, line_stats(_lines_of(inputs.member_lines, files), as_parsed))
-    warehouse.append("ingestion_logs", audit_rows(stats, previous_log, ctx), batch)
-    return LandedBatch(batch, classified)
+    return LandedBatch(batch, classified, audit_rows(stats, previous_log, ctx))
 
 
 class PipelineRun:
@@ -147,7 +163,7 @@ class PipelineRun:
 
     def stored(self, name: str) -> DataFrame | None:
         if name in APPENDED_TABLES:
-            return self.warehouse.read_appended(name, self.schema(name))
+            return landed_rows(self.warehouse, name, self.schema(name))
         return self.warehouse.read(name)
 
     def _persist(self, df: DataFrame) -> DataFrame:
@@ -177,7 +193,7 @@ class PipelineRun:
             merged = redemptions.merge_feed(stored_feed, redemptions.flatten_landed(batch_rows))
         b.pin("raw_redemption_feed", wh.write("raw_redemption_feed", merged.select(*redemptions.FEED_COLUMNS)))
         if landed is not None:
-            landed.release()
+            landed.commit(wh)
 
         # Staging, rebuilt from everything landed so far.
         b.pin("member_landing", self.stored("member_landing"))

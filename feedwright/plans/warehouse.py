@@ -14,7 +14,8 @@ Files are never deleted here.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 _VERSION = "version="
@@ -103,6 +104,10 @@ class Warehouse:
             if c.startswith(prefix) and self._exists(f"{self.table_path(name)}/{c}/_SUCCESS")
         )
 
+    def batch_of_row(self) -> Column:
+        """The batch that a row of an appended table was read from."""
+        return F.regexp_extract(F.col("_metadata.file_path"), f"/{_BATCH}=([^/]+)/", 1)
+
     def read_appended(self, name: str, schema: StructType, batches: list[str] | None = None) -> DataFrame | None:
         batches = self.batches(name) if batches is None else batches
         if not batches:
