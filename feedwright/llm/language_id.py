@@ -14,9 +14,11 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.llm.sampling import smallest_hashes
+
 ORDER = 4
 UNKNOWN = "und"
 _SPACE = 32
@@ -156,8 +158,7 @@ def train(labelled: DataFrame, docs_per_language: int = 400, seed: int = 7) -> b
     are left out.
     """
     known = labelled.where("text is not null and lang is not null")
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    chosen = known.select("doc_id", "lang").withColumn("n", F.row_number().over(order)).where(F.col("n") <= docs_per_language)
+    chosen = smallest_hashes(known, "lang", docs_per_language, seed)
     # The ids are bounded by the sample size, so they can go to every task.
     sample = known.select("doc_id", "lang", "text").join(F.broadcast(chosen), ["doc_id", "lang"])
 

@@ -12,9 +12,11 @@ from dataclasses import dataclass, fields
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from feedwright.llm.sampling import smallest_hashes
+
 CHUNK, OVERLAP = 1024, 64
 FILTERS, WIDTH, STRIDE, DEPTH = 32, 12, 4, 8
 #: Chunks whose responses are computed together.
@@ -130,8 +132,7 @@ def train(labelled: DataFrame, label: str = "quality", sample: int = 4000, seed:
     whose label is neither 0 nor 1 are left out; a null text is empty.
     """
     known = labelled.where(F.col(label).isin(0, 1)).select("doc_id", F.col(label).cast("int").alias("label"), "text")
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id", F.lit(seed)), "doc_id")
-    ids = known.select("doc_id", "label").withColumn("n", F.row_number().over(order)).where(F.col("n") <= sample // 2)
+    ids = smallest_hashes(known, "label", sample // 2, seed)
     # The ids are bounded by the sample size, so they can go to every task.
     texts = known.join(F.broadcast(ids.drop("n")), ["doc_id", "label"])
 

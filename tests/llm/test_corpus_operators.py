@@ -22,6 +22,7 @@ from feedwright.llm import (
     passage_dedup,
     quality_model,
     quality_rules,
+    sampling,
     web_archive,
 )
 from feedwright.llm.components import connected_components
@@ -174,6 +175,16 @@ def test_fingerprints_estimate_weighted_overlap(docs, empty):
     assert fingerprints.fingerprint_documents(empty).count() == 0
 
 
+def test_samples_hold_the_smallest_hashes_of_each_value(spark, empty):
+    rows = spark.range(6000).selectExpr("id as doc_id", "if(id % 100 = 0, 'rare', 'common') as lang")
+    got = sampling.smallest_hashes(rows, "lang", 80, 7).collect()
+    placed = rows.selectExpr("doc_id", "lang", f"pmod(xxhash64(doc_id, 7), {1 << 40}) as place").collect()
+    for lang, size in (("common", 80), ("rare", 60)):
+        want = [r.doc_id for r in sorted((r for r in placed if r.lang == lang), key=lambda r: r.place)][:size]
+        assert [r.doc_id for r in sorted((r for r in got if r.lang == lang), key=lambda r: r.n)] == want
+    assert sampling.smallest_hashes(empty, "lang", 80, 7).count() == 0
+
+
 def test_language_of_held_out_texts(spark, empty):
     rng = random.Random(3)
     kinds = {"aa": "ka lo mi ne ru", "bb": "kei lao mit nes ruq"}
