@@ -14,7 +14,7 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.plans import analytics, members, operations, quality, redemptions, runs
+from feedwright.plans import analytics, dead_letters, history, members, operations, quality, redemptions, runs
 from feedwright.plans.build import LoyaltyBuild
 from feedwright.plans.warehouse import Warehouse
 from feedwright.session import RunContext, checkpoint_dir, wall_clock
@@ -384,6 +384,39 @@ def check_seed_aliases(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_seed_aliases(FeedTables.from_folder(spark, folder).country_aliases)
 
 
+# Histories and waiting dead letters ------------------------------------------------------
+def member_history(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Every version of each clean member's profile and when it was valid, stored as a table."""
+    versions = history.member_history(_build(spark, folder).member_routed)
+    return _warehouse(spark, warehouse).write("member_history", versions)
+
+
+def member_tier_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Members whose tier changed over time, with the load run of each change."""
+    return history.member_tier_changes(_build(spark, folder).member_routed)
+
+
+def redemptions_with_profile_at_load(spark: SparkSession, folder: str) -> DataFrame:
+    """Clean transactions with their member's tier and country at loading time and today."""
+    b = _build(spark, folder)
+    return history.redemptions_with_profile_at_load(
+        b.stg_redemptions, history.member_history(b.member_routed), b.stg_members
+    )
+
+
+def dead_letter_aging(spark: SparkSession, folder: str, reporting_date: dt.date | None = None) -> DataFrame:
+    """How long quarantined and orphaned rows have waited, per table and reason."""
+    b = _build(spark, folder)
+    return dead_letters.dead_letter_aging(_tables(b), b.inputs.feed_files, reporting_date)
+
+
+def check_dead_letter_tables(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Store the dead-letter tables and run their declared tests on the stored rows."""
+    b, wh = _build(spark, folder), _warehouse(spark, warehouse)
+    stored = {name: wh.write(name, getattr(b, name)) for name in dead_letters.REASONS}
+    return dead_letters.check_dead_letter_tables(stored.__getitem__)
+
+
 # Whole runs -----------------------------------------------------------------------------
 def full_refresh_run(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Build every table from raw files to marts and checks in one run; row count per table."""

@@ -52,7 +52,7 @@ def fct_member_redemptions(stg_with_members: DataFrame, run_ts, home_partner: st
     )
 
 
-def _rounded_mean(total: str, rows: str, scale: int = 2):
+def rounded_mean(total: str, rows: str, scale: int = 2):
     """total / rows rounded half away from zero to `scale` places, computed exactly.
 
     Spark's decimal division keeps six places and rounds, which would round twice, and integer
@@ -91,7 +91,7 @@ def agg_country_redemption_summary(fact: DataFrame, run_ts) -> DataFrame:
         "total_transactions",
         "unique_redeeming_members",
         F.col("total_miles_redeemed").cast("decimal(38,0)").alias("total_miles_redeemed"),
-        _rounded_mean("total_miles_redeemed", "_rows").alias("avg_miles_per_txn"),
+        rounded_mean("total_miles_redeemed", "_rows").alias("avg_miles_per_txn"),
         F.col("min_miles_redeemed").cast("decimal(38,0)").alias("min_miles_redeemed"),
         F.col("max_miles_redeemed").cast("decimal(38,0)").alias("max_miles_redeemed"),
         "stale_member_txn_count",

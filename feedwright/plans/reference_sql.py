@@ -766,3 +766,54 @@ SELECT o.source_file_name, o.txn_id, o.member_id, o.orphan_reason AS earlier_rea
        s.country AS current_country
 FROM e_orphan_redemptions o JOIN stg_members s USING (member_id)"""
 )
+
+# Profile at a run: the clean row that wins among those loaded until then.
+_MEMBER_VERSIONS = """
+, clean AS (SELECT * FROM m_routed WHERE routing = 'clean'),
+profiles AS (
+  SELECT r.load_run_at AS run, c.*,
+         row_number() OVER (PARTITION BY c.member_id, r.load_run_at
+                            ORDER BY c.last_flight_date DESC NULLS LAST, c.ingestion_timestamp DESC,
+                                     c.source_file_name DESC, c.source_file_row_number DESC) AS place
+  FROM (SELECT DISTINCT load_run_at FROM feed_files) r JOIN clean c ON c.ingestion_timestamp <= r.load_run_at),
+compared AS (
+  SELECT *, row(member_name, enrollment_date, last_flight_date, dob, tier_code, country, is_active, agent_name, state) AS profile
+  FROM profiles WHERE place = 1),
+started AS (
+  SELECT *, lag(profile) OVER w AS earlier, row_number() OVER w AS nth FROM compared
+  WINDOW w AS (PARTITION BY member_id ORDER BY run)),
+versions AS (
+  SELECT member_id, run AS valid_from, lead(run) OVER (PARTITION BY member_id ORDER BY run) AS valid_to,
+         member_name, enrollment_date, last_flight_date, dob, tier_code, country, is_active, agent_name, state
+  FROM started WHERE nth = 1 OR profile IS DISTINCT FROM earlier)
+"""
+MEMBER_HISTORY_SQL = MEMBER_ONLY.rstrip() + _MEMBER_VERSIONS + """
+SELECT member_id, valid_from, valid_to, valid_to IS NULL AS is_current, member_name, enrollment_date,
+       last_flight_date, dob, tier_code, country, is_active, agent_name, state
+FROM versions"""
+REDEMPTIONS_WITH_PROFILE_AT_LOAD_SQL = ALL_CTES.rstrip() + _MEMBER_VERSIONS + """
+SELECT t.txn_id, t.member_id, t.txn_date, t.miles_redeemed, t.status, v.tier_code AS tier_at_load,
+       v.country AS country_at_load, m.tier_code AS current_tier, m.country AS current_country
+FROM stg_redemptions t
+LEFT JOIN versions v ON v.member_id = t.member_id AND v.valid_from <= t.ingestion_timestamp
+                    AND (v.valid_to IS NULL OR v.valid_to > t.ingestion_timestamp)
+LEFT JOIN stg_members m ON m.member_id = t.member_id"""
+MEMBER_TIER_CHANGES_SQL = MEMBER_ONLY.rstrip() + """
+, steps AS (
+  SELECT *, lag(tier_code) OVER w AS earlier, row_number() OVER w AS nth FROM m_routed WHERE routing = 'clean'
+  WINDOW w AS (PARTITION BY member_id ORDER BY ingestion_timestamp, source_file_name, source_file_row_number))
+SELECT s.member_id, max(CASE WHEN nth = 1 THEN s.tier_code END) AS first_tier, max(m.tier_code) AS current_tier,
+       list(s.ingestion_timestamp ORDER BY nth) FILTER (earlier <> s.tier_code) AS changed_at,
+       list(s.tier_code ORDER BY nth) FILTER (earlier <> s.tier_code) AS new_tiers
+FROM steps s JOIN stg_members m USING (member_id)
+GROUP BY s.member_id HAVING count(*) FILTER (earlier <> s.tier_code) > 0"""
+DEAD_LETTER_AGING_SQL = ALL_CTES.rstrip() + """
+, waiting AS (
+  SELECT 'quarantine_members' AS table_name, quarantine_reason AS reason, ingestion_timestamp AS t FROM quarantine_members
+  UNION ALL SELECT 'quarantine_redemptions', quarantine_reason, ingestion_timestamp FROM quarantine_redemptions
+  UNION ALL SELECT 'orphan_redemptions', orphan_reason, ingestion_timestamp FROM orphan_redemptions),
+days AS (
+  SELECT table_name, reason, date_diff('day', t::DATE, (SELECT max(load_run_at)::DATE FROM feed_files)) AS d FROM waiting)
+SELECT table_name, reason, count(*) AS waiting_rows, min(d) AS min_wait_days, max(d) AS max_wait_days,
+       round(sum(d)::DECIMAL(18,0) / count(*), 2) AS avg_wait_days
+FROM days GROUP BY ALL"""

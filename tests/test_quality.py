@@ -6,6 +6,7 @@ import datetime as dt
 
 from pyspark.sql import functions as F
 
+from feedwright import jobs
 from feedwright.plans import quality
 
 D = dt.date(2024, 1, 1)
@@ -82,3 +83,13 @@ def test_seed_check_flags_each_broken_alias(spark):
          ("XX", "not_null"), ("XX", "bad_standard_code")],
         key=str,
     )
+
+
+def test_dead_letter_tables_report_every_declared_test(spark, odd):
+    got = {(r.test_name, r.table_name, r.column_name): r for r in jobs.check_dead_letter_tables(spark, odd).collect()}
+    assert len(got) == 15
+    letters = jobs.quarantine_redemptions(spark, odd)
+    repeated = letters.groupBy("quarantine_record_id").count().where("count > 1").count()
+    unique = got["unique", "quarantine_redemptions", "quarantine_record_id"]
+    assert (unique.failures, unique.status) == (repeated, "FAIL" if repeated else "PASS")
+    assert all((r.status == "PASS") == (r.failures == 0) for r in got.values())

@@ -54,6 +54,10 @@ CASES = [
     (jobs.dormant_redeemers, R.DORMANT_REDEEMERS_SQL),
     (jobs.new_rows_since_watermark, R.NEW_ROWS_SINCE_WATERMARK_SQL),
     (jobs.check_seed_aliases, R.CHECK_SEED_ALIASES_SQL),
+    (jobs.member_history, R.MEMBER_HISTORY_SQL),
+    (jobs.member_tier_changes, R.MEMBER_TIER_CHANGES_SQL),
+    (jobs.redemptions_with_profile_at_load, R.REDEMPTIONS_WITH_PROFILE_AT_LOAD_SQL),
+    (jobs.dead_letter_aging, R.DEAD_LETTER_AGING_SQL),
     (jobs.repeated_file_deliveries, R.REPEATED_FILE_DELIVERIES_SQL),
     (jobs.check_redemptions_have_member, R.CHECK_REDEMPTIONS_HAVE_MEMBER_SQL),
     (jobs.check_clean_not_quarantined, R.CHECK_CLEAN_NOT_QUARANTINED_SQL),
