@@ -2,7 +2,8 @@
 
 One hash function gives every document a bottom-k sketch: its k smallest shingle hashes. Inverted
 lists of retained values, taken in runs of neighbours, bring likely partners together; an estimate
-from the union of two sketches drops most false ones; the full shingle sets decide.
+from the union of two sketches drops most false ones; the full shingle sets decide. In large groups
+of near-copies, most of which are too far apart, partners are found by the edits they share.
 """
 
 from __future__ import annotations
@@ -61,6 +62,24 @@ def _list_keys(sketch: Column, n: Column) -> Column:
     return F.concat(F.when(n >= LONG, runs(RUN)).otherwise(none), F.when(n <= SHORT, runs(2)).otherwise(none))
 
 
+def _with_texts(docs: DataFrame, pairs: DataFrame) -> DataFrame:
+    """`pairs` (a, b) of nodes with the texts of both, text_a and text_b."""
+    wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
+    texts = checkpoint(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"))
+    text = lambda k: texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
+    return pairs.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b")
+
+
+def _compared(batch: pd.DataFrame, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, int]]:
+    """Both shingle sets of every pair and how many shingles they share."""
+    last, last_set = None, None
+    for a, b in zip(batch["text_a"], batch["text_b"], strict=True):
+        if a != last:
+            last, last_set = a, shingle_set(a, width)
+        other = shingle_set(b, width)
+        yield last_set, other, len(np.intersect1d(last_set, other, assume_unique=True))
+
+
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full shingle sets have a Jaccard similarity of `percent` or more."""
     side = lambda k: sets.select(F.col("node").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.slice("sketch", 1, ESTIMATE).alias(f"s_{k}"))
@@ -69,23 +88,57 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, per
     shared = F.size(F.array_intersect(least, F.array_intersect("s_a", "s_b")))
     near_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
     likely = checkpoint(both.where(near_size & ((shared >= SHARED) | (F.size(least) < ESTIMATE))).select("a", "b"))
-    wanted = likely.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    texts = checkpoint(docs.select("doc_id", "text").join(wanted, "doc_id", "left_semi"))
-    text = lambda k: texts.select(F.col("doc_id").alias(k), F.col("text").alias(f"text_{k}"))
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        last, last_set = None, None
         for batch in batches:
-            keep = []
-            for a, b in zip(batch["text_a"], batch["text_b"], strict=True):
-                if a != last:
-                    last, last_set = a, shingle_set(a, width)
-                other = shingle_set(b, width)
-                common = len(np.intersect1d(last_set, other, assume_unique=True))
-                keep.append(100 * common >= percent * (len(last_set) + len(other) - common))
+            keep = [100 * common >= percent * (len(a) + len(b) - common) for a, b, common in _compared(batch, width)]
             yield batch.loc[keep, ["a", "b"]]
 
-    return likely.join(text("b"), "b").join(text("a"), "a").select("a", "b", "text_a", "text_b").mapInPandas(confirm, "a long, b long")
+    return _with_texts(docs, likely).mapInPandas(confirm, "a long, b long")
+
+
+def telling_differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
+    """Differences of a set from its hub that similar sets can't all lack, and how many of them tell for any partner.
+
+    Let x be a set that is not similar to the hub. A set y similar to x then departs from the hub in
+    some of the same ways: both hold a shingle that the hub lacks, or both lack one that it holds.
+    Counting how many they must share at least leaves a short prefix of each one's differences, in
+    an order common to all, in which they meet. Added shingles come first, as they are rarer.
+    Returned are the differences to search by if `own` is such an x (none if it is similar to the
+    hub), or at least those to be found by; the number says how many of the first serve for the latter.
+    """
+    added, missing = np.setdiff1d(own, hub, assume_unique=True), np.setdiff1d(hub, own, assume_unique=True)
+    changes = np.concatenate([added.view(np.int64), -1 - missing.view(np.int64)])
+    common = len(own) - len(added)
+    gap = percent * (len(own) + len(hub)) - (100 + percent) * common
+    find = len(changes) - (100 * len(missing) + percent * len(added)) // (100 + percent)
+    search = len(changes) + 1 + -gap // 100 if gap > 0 else 0
+    beyond = -(-percent * len(own) // 100) - common  # added shingles that any similar set shares
+    if beyond > 0:
+        find, search = min(find, len(added) - beyond + 1), min(search, len(added) - beyond + 1)
+    return changes[: max(find, search)], find, search
+
+
+def _across(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
+    """Pairs (a, b) of different components that may be similar though neither hub comparison linked them.
+
+    `groups` has node, hub and component; every node has been compared with its hub.
+    """
+
+    def differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            rows = [telling_differences(hub, own, percent) for hub, own, _ in _compared(batch, width)]
+            out = batch[["a", "b"]].set_axis(["hub", "node"], axis=1)
+            yield out.assign(changes=[r[0] for r in rows], find=[r[1] for r in rows], search=[r[2] for r in rows])
+
+    pairs = groups.select(F.col("hub").alias("a"), F.col("node").alias("b"))
+    found = _with_texts(docs, pairs).mapInPandas(differences, "hub long, node long, changes array<long>, find int, search int")
+    found = checkpoint(found.join(groups, ["hub", "node"]))
+    entries = lambda n, node, component: found.select(
+        "hub", F.explode(F.slice("changes", F.lit(1), F.col(n))).alias("change"), F.col("node").alias(node), F.col("component").alias(component)
+    )
+    met = entries("search", "x", "x_component").join(entries("find", "y", "y_component"), ["hub", "change"])
+    return met.where("x_component <> y_component").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -97,9 +150,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     own text. Only doc_id and text are read.
 
     Equal sets are one node, so copies never make pairs. Each list is first checked against its
-    smallest and largest node, which settles groups of near-copies in one pass. Only where nodes of
-    one list still lie in different components are those compared across them, and each component
-    but the list's largest with the rest.
+    hub, the node that meets the most others, which settles most groups of near-copies in one pass.
+    Nodes of one hub that still lie in different components are then brought together by what
+    they have in common against the hub.
     """
     sketches = checkpoint(sketch_documents(docs, width))
     found = sketches.where("set_key is not null and doc_id is not null")
@@ -107,29 +160,20 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         found.groupBy("set_key").agg(F.min("doc_id").alias("node"), F.first("n_shingles").alias("n_shingles"), F.first("sketch").alias("sketch"))
     )
     entries = sets.select("node", F.explode(F.array_distinct(_list_keys(F.col("sketch"), F.col("n_shingles")))).alias("key"))
-    ends = entries.groupBy("key").agg(F.min("node").alias("low"), F.max("node").alias("high")).where("low < high")
-    lists = checkpoint(entries.join(ends, "key"))
-    to_ends = lists.select("node", F.explode(F.array("low", "high")).alias("end")).where("node <> end")
-    tried = checkpoint(to_ends.select(F.least("node", "end").alias("a"), F.greatest("node", "end").alias("b")).distinct())
-    links = checkpoint(_similar(docs, sets, tried, width, percent))
-    known = checkpoint(connected_components(links))
-
-    member = lists.select("key", "node").join(known, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    sizes = member.groupBy("key", "component").count()
-    open_lists = sizes.groupBy("key").agg(F.max_by("component", F.struct("count", "component")).alias("main"), F.count(F.lit(1)).alias("parts")).where("parts > 1")
-    member = checkpoint(member.join(open_lists.select("key", "main"), "key"))
-    apart = member.where("component <> main").select("key", F.col("node").alias("x"), F.col("component").alias("x_component"))
-    across = (
-        apart.join(member, "key")
-        .where("component <> x_component and (component = main or x < node)")
-        .select(F.least("x", "node").alias("a"), F.greatest("x", "node").alias("b"))
-        .distinct()
-        .join(tried, ["a", "b"], "left_anti")
-    )
-    more = checkpoint(_similar(docs, sets, checkpoint(across), width, percent))
-    if more.isEmpty():
-        components = known
-    else:
+    lists = checkpoint(entries.join(entries.groupBy("key").count().where("count > 1"), "key"))
+    met = lists.join(lists.groupBy("node").agg(F.sum("count").alias("met")), "node")
+    hubs = met.groupBy("key").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
+    tried = checkpoint(lists.join(hubs, "key").where("node <> hub").select("node", "hub").distinct())
+    to_hub = tried.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
+    links = checkpoint(_similar(docs, sets, to_hub, width, percent))
+    components = checkpoint(connected_components(links))
+
+    groups = tried.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+    apart = groups.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
+    groups = checkpoint(groups.join(apart.select("hub"), "hub"))
+    across = checkpoint(_across(docs, groups, width, percent).join(to_hub, ["a", "b"], "left_anti"))
+    more = checkpoint(_similar(docs, sets, across, width, percent))
+    if not more.isEmpty():
         components = connected_components(links.union(more))
     named = sets.select("set_key", "node").join(components, "node", "left").select("set_key", F.coalesce("component", "node").alias("component"))
     component = F.coalesce("component", "doc_id")

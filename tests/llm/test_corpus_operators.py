@@ -118,6 +118,51 @@ def test_near_duplicates_equal_all_pairs(docs, empty):
     assert near_dedup.near_duplicates(empty).count() == 0
 
 
+def _edited(rng: random.Random, words: list[str], n: int) -> list[str]:
+    """A copy with `n` made-up edits: words changed, dropped or swapped."""
+    words = list(words)
+    for _ in range(n):
+        at = rng.randrange(len(words) - 1)
+        words[at : at + 2] = rng.choice(([words[at] + rng.choice("mrst"), words[at + 1]], [words[at + 1]], [words[at + 1], words[at]]))
+    return words
+
+
+def test_distant_near_copies_equal_all_pairs(spark):
+    """Copies with many edits are similar to few others, often not to the original."""
+    rng = random.Random(3)
+    base = _prose(rng, 120).split()
+    texts = [_edited(rng, base, rng.randint(0, 14)) for _ in range(150)]
+    texts += [_edited(rng, rng.choice(texts), rng.randint(1, 3)) for _ in range(100)]
+    rows = [(i, " ".join(t)) for i, t in enumerate(texts)]
+    sets = {i: set(shingle_set(t, 4).tolist()) for i, t in rows}
+    least = {i: i for i in sets}
+    for a in sets:
+        for b in range(a):
+            if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and least[a] != least[b]:
+                low, high = sorted((least[a], least[b]))
+                least = {i: low if c == high else c for i, c in least.items()}
+    assert 20 < len(set(least.values())) < 200
+    got = near_dedup.near_duplicates(spark.createDataFrame(rows, "doc_id long, text string"), width=4, percent=80)
+    assert {r.doc_id: r.component_id for r in got.collect()} == least
+
+
+def test_similar_sets_meet_in_their_differences_from_any_third():
+    rng = np.random.default_rng(5)
+    met = 0
+    for _ in range(3000):
+        hub = np.sort(rng.choice(200, rng.integers(20, 60), replace=False)).astype(np.uint64)
+        x = np.union1d(rng.permutation(hub)[rng.integers(0, 20) :], rng.choice(200, rng.integers(0, 20)).astype(np.uint64))
+        y = np.union1d(rng.permutation(x)[rng.integers(0, 6) :], rng.choice(200, rng.integers(0, 5)).astype(np.uint64))
+        near = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
+        changes, _, search = near_dedup.telling_differences(hub, x, 80)
+        others, find, _ = near_dedup.telling_differences(hub, y, 80)
+        assert (search > 0) == (not near(hub, x))
+        if near(x, y) and not near(hub, x):
+            met += 1
+            assert np.isin(changes[:search], others[:find]).any()
+    assert met > 300
+
+
 def test_components_of_a_chain_and_a_star(spark):
     links = [(i, i + 1) for i in range(20)] + [(100, i) for i in range(101, 130)] + [(7, 7), (None, 3)]
     got = {r.node: r.component for r in connected_components(spark.createDataFrame(links, "a long, b long")).collect()}
