@@ -97,46 +97,46 @@ def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, per
     return _with_texts(docs, likely).mapInPandas(confirm, "a long, b long")
 
 
-def telling_differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[np.ndarray, int]:
-    """Differences of a set from its hub that similar sets can't all lack, and how many of them tell for any partner.
+def differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[np.ndarray, int, int]:
+    """How a set differs from its hub, and how many of the differences can be left out of a search.
 
     Let x be a set that is not similar to the hub. A set y similar to x then departs from the hub in
     some of the same ways: both hold a shingle that the hub lacks, or both lack one that it holds.
-    Counting how many they must share at least leaves a short prefix of each one's differences, in
-    an order common to all, in which they meet. Added shingles come first, as they are rarer.
-    Returned are the differences to search by if `own` is such an x (none if it is similar to the
-    hub), or at least those to be found by; the number says how many of the first serve for the latter.
+    Counting how many they must share at least leaves a prefix of each one's differences, in any
+    order common to all, in which they meet. Returned are the differences and the prefix lengths:
+    to be found by, and to search by if `own` is such an x (0 if it is similar to the hub).
     """
     added, missing = np.setdiff1d(own, hub, assume_unique=True), np.setdiff1d(hub, own, assume_unique=True)
     changes = np.concatenate([added.view(np.int64), -1 - missing.view(np.int64)])
-    common = len(own) - len(added)
-    gap = percent * (len(own) + len(hub)) - (100 + percent) * common
+    gap = percent * (len(own) + len(hub)) - (100 + percent) * (len(own) - len(added))
     find = len(changes) - (100 * len(missing) + percent * len(added)) // (100 + percent)
-    search = len(changes) + 1 + -gap // 100 if gap > 0 else 0
-    beyond = -(-percent * len(own) // 100) - common  # added shingles that any similar set shares
-    if beyond > 0:
-        find, search = min(find, len(added) - beyond + 1), min(search, len(added) - beyond + 1)
-    return changes[: max(find, search)], find, search
+    return changes, find, len(changes) + 1 + -gap // 100 if gap > 0 else 0
 
 
 def _across(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
     """Pairs (a, b) of different components that may be similar though neither hub comparison linked them.
 
-    `groups` has node, hub and component; every node has been compared with its hub.
+    `groups` has node, hub and component; every node has been compared with its hub. Differences are
+    taken from the rarest of a hub's group on, so edits that many copies share make few pairs.
     """
 
-    def differences(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [telling_differences(hub, own, percent) for hub, own, _ in _compared(batch, width)]
+            rows = [differences(hub, own, percent) for hub, own, _ in _compared(batch, width)]
             out = batch[["a", "b"]].set_axis(["hub", "node"], axis=1)
             yield out.assign(changes=[r[0] for r in rows], find=[r[1] for r in rows], search=[r[2] for r in rows])
 
     pairs = groups.select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    found = _with_texts(docs, pairs).mapInPandas(differences, "hub long, node long, changes array<long>, find int, search int")
-    found = checkpoint(found.join(groups, ["hub", "node"]))
-    entries = lambda n, node, component: found.select(
-        "hub", F.explode(F.slice("changes", F.lit(1), F.col(n))).alias("change"), F.col("node").alias(node), F.col("component").alias(component)
-    )
+    found = checkpoint(_with_texts(docs, pairs).mapInPandas(compare, "hub long, node long, changes array<long>, find int, search int"))
+    each = found.select("hub", "node", "find", "search", F.explode("changes").alias("change"))
+    common = each.join(each.groupBy("hub", "change").count(), ["hub", "change"])
+    ranked = common.groupBy("hub", "node", "find", "search").agg(F.sort_array(F.collect_list(F.struct("count", "change"))).alias("changes"))
+    ranked = checkpoint(ranked.join(groups, ["hub", "node"]))
+
+    def entries(length: str, node: str, component: str) -> DataFrame:
+        first = ranked.select("hub", F.col("node").alias(node), F.col("component").alias(component), F.explode(F.slice("changes", F.lit(1), F.col(length))).alias("c"))
+        return first.where("c.count > 1").select("hub", "c.change", node, component)
+
     met = entries("search", "x", "x_component").join(entries("find", "y", "y_component"), ["hub", "change"])
     return met.where("x_component <> y_component").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 

@@ -154,8 +154,8 @@ def test_similar_sets_meet_in_their_differences_from_any_third():
         x = np.union1d(rng.permutation(hub)[rng.integers(0, 20) :], rng.choice(200, rng.integers(0, 20)).astype(np.uint64))
         y = np.union1d(rng.permutation(x)[rng.integers(0, 6) :], rng.choice(200, rng.integers(0, 5)).astype(np.uint64))
         near = lambda a, b: 100 * len(np.intersect1d(a, b)) >= 80 * len(np.union1d(a, b))
-        changes, _, search = near_dedup.telling_differences(hub, x, 80)
-        others, find, _ = near_dedup.telling_differences(hub, y, 80)
+        changes, _, search = near_dedup.differences(hub, x, 80)
+        others, find, _ = near_dedup.differences(hub, y, 80)
         assert (search > 0) == (not near(hub, x))
         if near(x, y) and not near(hub, x):
             met += 1
