@@ -1,9 +1,10 @@
 """Reject documents whose statistics lie far outside those of their language and source.
 
 Every document gets a vector of transformed text statistics. Per language and source, a
-minimum-covariance-determinant estimate finds the centre and spread of the most compact part of
-the documents, so junk can't widen the limits that it is judged by. Documents beyond a
-Mahalanobis distance are rejected, after two plain rules for short and repetitive texts.
+minimum-covariance-determinant estimate finds the centre and spread of the most compact half of
+the documents, so junk can't widen the limits that it is judged by as long as it is the minority.
+Documents beyond a Mahalanobis distance are rejected, after two plain rules for short and
+repetitive texts; what those reject takes no part in the estimate.
 """
 
 from __future__ import annotations
@@ -38,17 +39,17 @@ class OutlierRules:
 
     min_words       shorter documents fail
     max_repeated    largest share, in percent, of words in repeated 8-word windows
-    core_share      share of a stratum that its estimate is fitted to
+    core_share      share of a stratum that its estimate is fitted to; the rest may be junk
     spread          widens the core's covariance to that of all regular documents
     max_distance    largest Mahalanobis distance of a kept document
-    min_stratum     smaller strata are pooled by language, then over all languages
+    min_stratum     strata with fewer documents to fit to are pooled by language, then over all languages
     steps           concentration steps
     """
 
     min_words: int = 20
     max_repeated: int = 30
-    core_share: float = 0.75
-    spread: float = 1.4
+    core_share: float = 0.5
+    spread: float = 1.9
     max_distance: float = 5.0
     min_stratum: int = 200
     steps: int = 3
@@ -117,8 +118,8 @@ def _vector() -> dict[str, Column]:
 
 
 def _strata(rows: DataFrame, min_rows: int) -> DataFrame:
-    """`lang`, `source` and the stratum that their documents are judged in."""
-    sizes = rows.groupBy("lang", "source").count()
+    """`lang`, `source` and the stratum that their documents are judged in, by those that pass the plain rules."""
+    sizes = rows.groupBy("lang", "source").agg(F.count_if(~F.col("base_failed")).alias("count"))
     small = F.col("count") < min_rows
     pooled = F.sum(F.when(small, F.col("count")).otherwise(0)).over(Window.partitionBy("lang"))
     name = lambda *c: F.to_json(F.struct(*c))
@@ -220,15 +221,17 @@ def judge_documents(docs: DataFrame, rules: OutlierRules = OutlierRules()) -> Da
     """Per row of `docs`: doc_id, the text statistics, base_failed, distance and kept.
 
     Strata are language and source; a null of either is a value of its own. Strata of fewer than
-    `min_stratum` documents are pooled. Repeated rows are judged alike, each on its own row.
+    `min_stratum` documents that pass the plain rules are pooled. `distance` is null where a pool has
+    none at all. Repeated rows are judged alike, each on its own row.
     """
     names = list(FEATURES)
-    stats = checkpoint(text_statistics(docs).withColumns(_vector()))
+    base_failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated * F.col("n_words"))
+    stats = checkpoint(text_statistics(docs).withColumns(_vector() | {"base_failed": base_failed}))
     strata = _strata(stats, rules.min_stratum).select(F.col("lang").alias("_lang"), F.col("source").alias("_source"), "stratum")
     same = stats["lang"].eqNullSafe(F.col("_lang")) & stats["source"].eqNullSafe(F.col("_source"))
     rows = checkpoint(stats.join(strata, same).drop("_lang", "_source"))
-    base_failed = (F.col("n_words") < rules.min_words) | (100 * F.col("n_repeat_words") > rules.max_repeated * F.col("n_words"))
-    judged = rows.join(robust_estimates(rows, rules), "stratum").withColumn("distance", F.sqrt(_squared_distance(names)))
+    estimates = robust_estimates(rows.where("not base_failed"), rules)
+    judged = rows.join(estimates, "stratum", "left").withColumn("distance", F.sqrt(_squared_distance(names)))
     return judged.select(
         "doc_id",
         "n_words",
@@ -236,7 +239,7 @@ def judge_documents(docs: DataFrame, rules: OutlierRules = OutlierRules()) -> Da
         "n_symbols",
         "n_dup_lines",
         "n_repeat_words",
-        base_failed.alias("base_failed"),
-        (~base_failed & (F.col("distance") <= rules.max_distance)).alias("kept"),
+        "base_failed",
+        (~F.col("base_failed") & (F.col("distance") <= rules.max_distance)).alias("kept"),
         "distance",
     )

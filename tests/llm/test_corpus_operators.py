@@ -206,6 +206,20 @@ def test_statistics_and_outliers(spark, docs, empty):
     assert quality_rules.judge_documents(empty).count() == 0
 
 
+def test_outliers_are_found_where_much_is_junk(spark):
+    """Made-up texts: 40 % junk of one kind, and a source where most texts are too short to count."""
+    rng = random.Random(8)
+    clean = lambda n: [_prose(rng, rng.randint(60, 200)) for _ in range(n)]
+    junk = lambda n, words: [" ".join(w + "***" for w in _prose(rng, words).split()) for _ in range(n)]
+    texts = {"half bad": (clean(360), junk(240, 100)), "mostly short": (clean(300), junk(60, 100) + junk(700, 9))}
+    rows = [(good, t, "aa", source, 0, None) for source, both in texts.items() for good, own in zip((1, 0), both, strict=True) for t in own]
+    judged = quality_rules.judge_documents(spark.createDataFrame([(2 * i + r[0], *r[1:]) for i, r in enumerate(rows)], SCHEMA))
+    kept = {r.good: r.kept for r in judged.groupBy((F.col("doc_id") % 2).alias("good")).agg(F.avg(F.col("kept").cast("int")).alias("kept")).collect()}
+    assert kept[0] == 0 and kept[1] > 0.98
+    short = spark.createDataFrame([(i, "one", "aa", "s", 0, None) for i in range(3)], SCHEMA)
+    assert [(r.kept, r.distance) for r in quality_rules.judge_documents(short).collect()] == [(False, None)] * 3
+
+
 def test_fingerprints_estimate_weighted_overlap(docs, empty):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).where("doc_id is not null").collect()}
     texts = {r[0]: r[1] or "" for r in _corpus()}
