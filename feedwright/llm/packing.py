@@ -16,6 +16,7 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ REMEMBERED = 1_200_000
 #: Characters that every tokenizer served here splits from the letters before them.
 TAIL = b".,;:!?|*$%&#"
 
-PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, part int, place long"
+PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long, ids array<int>, part int, place long"
 
 
 class WordIds(dict):
@@ -83,21 +84,29 @@ def word_ids(tokenizer_json: str) -> WordIds:
 def tokenized_pieces(docs: DataFrame, tokenizer_json: str, capacity: int) -> DataFrame:
     """One row per piece of at most `capacity` ids, numbered per length within its partition."""
 
-    def pieces(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         words, part, seen = word_ids(tokenizer_json), TaskContext.get().partitionId(), Counter()
         end = np.array([END_ID], "<u4").tobytes()
         for batch in batches:
-            rows = []
-            for doc_id, ids in zip(batch["doc_id"], words.of(batch["text"]), strict=True):
+            rows, held = [], []
+            for doc_id, ids in zip(batch["doc_id"].to_pylist(), words.of(batch["text"].to_pylist()), strict=True):
                 ids += end
                 for piece, at in enumerate(range(0, len(ids), 4 * capacity)):
                     own = ids[at : at + 4 * capacity]
                     length = len(own) // 4
                     rows.append((doc_id, piece, at // 4, length, zlib.crc32(own), part, seen[length]))
+                    held.append(own)
                     seen[length] += 1
-            yield pd.DataFrame(rows, columns=[c.split()[0] for c in PIECES.split(", ")])
+            if rows:
+                doc_id, piece, start, length, crc, parts, place = (list(c) for c in zip(*rows, strict=True))
+                flat = pa.Array.from_buffers(pa.int32(), sum(length), [None, pa.py_buffer(b"".join(held))])
+                ids = pa.ListArray.from_arrays(pa.array(np.cumsum([0, *length]), pa.int32()), flat)
+                long, int_ = pa.int64(), pa.int32()
+                columns = [pa.array(c, t) for c, t in ((doc_id, long), (piece, int_), (start, long), (length, long), (crc, long))]
+                columns += [ids, pa.array(parts, int_), pa.array(place, long)]
+                yield pa.RecordBatch.from_arrays(columns, [c.split()[0] for c in PIECES.split(", ")])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInPandas(pieces, PIECES)
+    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(pieces, PIECES)
 
 
 def _configuration(first: int, left: dict[int, int], room: int) -> Counter:
@@ -207,8 +216,10 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> pd.DataFrame:
 
 
 def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096) -> DataFrame:
-    """Per piece of `docs`: doc_id, piece, start, length, ids_crc32, sequence_id and offset.
+    """Per piece of `docs`: doc_id, piece, start, length, ids_crc32, ids, sequence_id and offset.
 
+    A sequence is the `ids` of its pieces in the order of `offset`; ids_crc32 is the checksum of the
+    ids as little-endian 32-bit values.
     A null text is empty; every document ends with END_ID, so an empty one is a piece of length 1.
     Only documents longer than `capacity` are cut. Repeated rows are packed as often as they occur.
     Pieces of one length are interchangeable: they are numbered across partitions from per-partition
@@ -223,14 +234,11 @@ def pack_documents(docs: DataFrame, tokenizer_json: str, capacity: int = 4096) -
     key = plan["length"].to_numpy(np.int64) << 48 | plan["first"].to_numpy(np.int64)
     first, sequence, offset = (plan[c].to_numpy(np.int64) for c in ("first", "sequence", "offset"))
 
-    def placed(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            number = (batch["place"] + batch["before"]).to_numpy(np.int64)
-            at = np.searchsorted(key, batch["length"].to_numpy(np.int64) << 48 | number, "right") - 1
-            out = batch.drop(columns=["part", "place", "before"])
-            yield out.assign(sequence_id=sequence[at] + number - first[at], offset=offset[at])
-
-    schema = "doc_id long, piece int, start long, length long, ids_crc32 long, sequence_id long, offset long"
-    numbered = pieces.join(offsets, ["length", "part"])
-    names = ["doc_id", "piece", "start", "length", "ids_crc32", "part", "place", "before"]
-    return numbered.select(*names).mapInPandas(placed, schema)
+    @F.pandas_udf("sequence_id long, offset long")
+    def place(length: pd.Series, number: pd.Series) -> pd.DataFrame:
+        number = number.to_numpy(np.int64)
+        at = np.searchsorted(key, length.to_numpy(np.int64) << 48 | number, "right") - 1
+        return pd.DataFrame({"sequence_id": sequence[at] + number - first[at], "offset": offset[at]})
+
+    numbered = pieces.join(offsets, ["length", "part"]).withColumn("at", place("length", F.col("place") + F.col("before")))
+    return numbered.select("doc_id", "piece", "start", "length", "ids_crc32", "ids", "at.sequence_id", "at.offset")

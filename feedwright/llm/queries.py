@@ -56,8 +56,8 @@ def predict_language(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, folder: str) -> DataFrame:
-    """All documents as token sequences of at most CAPACITY ids, in as few as possible."""
-    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_json(), CAPACITY)
+    """Places and checksums of all documents in token sequences of at most CAPACITY ids, as few as possible."""
+    return packing.pack_documents(_table(spark, folder, "documents"), tokenizer_json(), CAPACITY).drop("ids")
 
 
 def score_document_quality(spark: SparkSession, folder: str) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import hashlib
 import os
 import random
+import zlib
 from collections import Counter
 
 import numpy as np
@@ -192,6 +193,16 @@ def test_packing_is_gapless_and_tokens_are_the_tokenizers(docs, empty):
     assert packing.pack_documents(empty, tokenizer_json()).count() == 0
 
 
+def test_packed_pieces_hold_the_ids_of_their_texts(docs):
+    tokenizer = Tokenizer.from_str(tokenizer_json(os.environ["TOKENIZER_DIR"]))
+    ids: dict[int, list[int]] = {}
+    for r in packing.pack_documents(docs.where("doc_id is not null").dropDuplicates(["doc_id"]), tokenizer_json(), 512).orderBy("doc_id", "piece").collect():
+        assert len(r.ids) == r.length and zlib.crc32(np.array(r.ids, "<u4").tobytes()) == r.ids_crc32
+        ids.setdefault(r.doc_id, []).extend(r.ids)
+    texts = {r[0]: r[1] or "" for r in _corpus() if r[0] is not None}
+    assert ids == {i: [*tokenizer.encode(t, add_special_tokens=False).ids, packing.END_ID] for i, t in texts.items()}
+
+
 def test_statistics_and_outliers(spark, docs, empty):
     rng = random.Random(2)
     clean = [(i, _prose(rng, rng.randint(60, 200)), "aa", "s", 0, None) for i in range(300)]
