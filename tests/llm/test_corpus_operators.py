@@ -304,3 +304,21 @@ def test_mixing_meets_targets(spark, docs, empty):
     assert abs(sum(tokens.values()) / (3000 * 50) - 0.3) < 0.04
     assert mixing.mix_sources(docs).count() == len(_corpus())
     assert mixing.mix_sources(empty).count() == 0
+
+
+def test_mixing_evens_out_subjects(spark):
+    """Made-up texts on three subjects, one of them dominant, that share half of their words."""
+    rng = random.Random(9)
+    subjects = rng.choices(range(3), (80, 15, 5), k=1500)
+    word = lambda s: f"c{int(400 * rng.random() ** 2)}" if rng.random() < 0.5 else f"s{s}w{int(300 * rng.random() ** 2)}"
+    rows = [(i, " ".join(word(s) for _ in range(80)), "aa", "s", 0, None) for i, s in enumerate(subjects)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    out = mixing.mix_sources(docs, keep=0.3, evenness=1.0).collect()
+    pairs = Counter((subjects[r.doc_id], r.topic) for r in out)
+    assert sum(n for _, n in pairs.most_common(3)) > 1470 and len({t for (_, t), _ in pairs.most_common(3)}) == 3
+    kept = Counter(subjects[r.doc_id] for r in out if r.kept)
+    assert kept[2] > 0.95 * subjects.count(2) and kept[0] < 0.25 * subjects.count(0)
+    given = docs.withColumn("topic", F.when(F.col("doc_id") % 10 == 0, "rare").otherwise("common"))
+    got = mixing.mix_sources(given, keep=0.15, evenness=1.0).collect()
+    assert all(r.topic == ("common" if r.doc_id % 10 else "rare") for r in got)
+    assert abs(sum(r.kept for r in got if r.topic == "rare") / sum(r.kept for r in got) - 0.5) < 0.1
