@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from feedwright.llm import (
+    centroids,
     fingerprints,
     language_id,
     line_dedup,
@@ -16,8 +17,10 @@ from feedwright.llm import (
     near_dedup,
     packing,
     passage_dedup,
+    phrase_dedup,
     quality_model,
     quality_rules,
+    source_divergence,
     web_archive,
 )
 from feedwright.session import checkpoint_dir
@@ -101,3 +104,21 @@ def deduplicate_lines(spark: SparkSession, folder: str) -> DataFrame:
 def judge_quality(spark: SparkSession, folder: str) -> DataFrame:
     """Text statistics of every document and whether it passes the quality rules."""
     return quality_rules.judge_documents(_table(spark, folder, "documents"))
+
+
+def remove_repeated_phrases(spark: SparkSession, folder: str) -> DataFrame:
+    """What each document keeps once all phrases of 35 words that occur twice are removed."""
+    kept = phrase_dedup.drop_repeated_phrases(_table(spark, folder, "documents"), window=35)
+    return kept.select("doc_id", "n_words", "n_removed", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def cluster_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """The nearest of 16 centroids for every embedding of 64 components, and how tight the clusters are."""
+    found = centroids.cluster_vectors(_table(spark, folder, "embeddings"), size=64, k=16, rounds=3, scale=64)
+    digest = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.withColumn("centroid_sha256", digest).drop("centroid")
+
+
+def compare_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the words of each source are from the other sources of its language, and its most typical terms."""
+    return source_divergence.audit_sources(_table(spark, folder, "documents"), min_docs=3, top=200)
