@@ -16,6 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import clean_token, field, split_fields
+from feedwright.functions.values import let
 
 # Member file layout: 1-based field positions of the business columns.
 # Field 1 is empty (leading pipe) and field 2 is the record type.
@@ -79,33 +80,44 @@ def land_member_lines(
 
 
 # A JSON string, or a number that stands as a value: after white space, ',', '[' or ':' and before
-# white space, ',', ']' or '}'.
+# ',', ']' or '}', white space between them aside. A number before ':' is no key and stays as it is.
 _STRING_OR_NUMBER = (
     r'("(?:[^"\\]++|\\.)*+")|'
-    r"((?<=[ \t\r\n,\[:])-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?=[ \t\r\n,\]}]))"
+    r"((?<=[ \t\r\n,\[:])-?(?:0|[1-9][0-9]*)(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?(?=[ \t\r\n]*[,\]}]))"
 )
+# What a number may hold that a parser would write differently: a fraction, an exponent, a negative
+# zero or more digits than a long. It may match inside a string, which costs time only.
+_MAY_CHANGE = r"[ \t\r\n,\[:](?:-0|-?[0-9]++(?:[.eE]|(?<=[0-9]{18})))"
 # Control characters are no valid part of a JSON text, so they can mark places in one.
 _OPEN, _CLOSE, _END = "\x01", "\x02", "end of line"
 
 
 def _numbers_as_strings(text: Column) -> Column:
-    """The JSON text with every number put in quotes, so a parser keeps its digits as written."""
+    """The JSON text with its numbers put in quotes where a parser might not keep them as written.
+
+    NULL for such a text with one of the marking characters in it, which is no valid JSON.
+    """
     marked = F.regexp_replace(text, F.lit(_STRING_OR_NUMBER), F.lit(f"$1{_OPEN}$2{_CLOSE}"))
     after_strings_gone = F.replace(marked, F.lit(_OPEN + _CLOSE), F.lit(""))
-    return F.translate(after_strings_gone, _OPEN + _CLOSE, '""')
+    quoted = F.when(~text.rlike(f"[{_OPEN}{_CLOSE}]"), F.translate(after_strings_gone, _OPEN + _CLOSE, '""'))
+    return F.when(text.rlike(_MAY_CHANGE), quoted).otherwise(text)
 
 
 def json_object(text: Column) -> Column:
-    """The parsed document when the text is exactly one JSON object, else NULL; its numbers become text.
+    """The parsed document when the text is exactly one JSON object, else NULL; its numbers read as written.
 
     Spark's JSON-to-variant parser rejects malformed text and duplicate keys but stops after the
     first value. So the text is read as the first of two elements of an array, which more text
     after the object breaks or lengthens.
     """
-    shaped = text.rlike(r"\A[ \t\r\n]*\{") & ~text.rlike(f"[{_OPEN}{_CLOSE}]")
+    shaped = text.rlike(r"\A[ \t\r\n]*\{")
     pair = F.try_parse_json(F.concat(F.lit("["), _numbers_as_strings(text), F.lit(f',"{_END}"]')))
-    alone = (F.try_variant_get(pair, "$[1]", "string") == _END) & F.try_variant_get(pair, "$[2]", "variant").isNull()
-    return F.when(shaped & alone, F.try_variant_get(pair, "$[0]", "variant"))
+
+    def first(parsed: Column) -> Column:
+        alone = (F.try_variant_get(parsed, "$[1]", "string") == _END) & F.try_variant_get(parsed, "$[2]", "variant").isNull()
+        return F.when(alone, F.try_variant_get(parsed, "$[0]", "variant"))
+
+    return F.when(shaped, let(pair, first))
 
 
 def classify_redemption_lines(lines: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from feedwright.functions import parse_compact_date, parse_whole_number
 from feedwright.functions.text import clock_text
-from feedwright.plans.marts import _rounded_mean
+from feedwright.plans.marts import rounded_mean
 from feedwright.plans.redemptions import flatten_documents
 from feedwright.sources.landing import classify_redemption_lines
 
@@ -21,7 +21,7 @@ GOOD = [
     '{"member_id":123,"redemptions":[{"txn_id":"R 1, 2","miles_redeemed":12.50},{"txn_id":7,"miles_redeemed":1e3}]}',
 ]
 BAD = [
-    '{"a":1}{"b":2}', '{"a":1} junk}', '{"a":1},{"b":2}', '{"a":1},"end of line"', '{"a":01}', '{"a":1 2}', '{"a":1,5:2}',
+    '{"a":1}{"b":2}', '{"a":1} junk}', '{"a":1},{"b":2}', '{"a":1},"end of line"', '{"a":01}', '{"a":1 2}', '{"a":1,5:2}', "{ 1 : 2}", '{"a":1, 2 :3}', '{"a":1.5, 2 :3}',
     '{"a":1}]', '[{"a":1}]', '"a"', "5", "", '{"a":"\x01"}', '{"a":-}', '{"a":1.}',
 ]
 
@@ -44,7 +44,7 @@ def test_json_numbers_keep_their_text(spark):
 )
 def test_mean_of_large_and_halfway_amounts(spark, total, rows, mean):
     one = spark.createDataFrame([(decimal.Decimal(total), rows)], "t decimal(38,0), n long")
-    assert one.select(_rounded_mean("t", "n")).first()[0] == decimal.Decimal(mean)
+    assert one.select(rounded_mean("t", "n")).first()[0] == decimal.Decimal(mean)
 
 
 def test_clock_text_ignores_the_session_time_zone(spark):
