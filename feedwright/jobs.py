@@ -40,20 +40,36 @@ def _warehouse(spark: SparkSession, warehouse: str | None) -> Warehouse:
     return Warehouse(spark, root)
 
 
+def _stored(spark: SparkSession, folder: str, name: str, warehouse: str | None) -> DataFrame:
+    """One table of the pipeline, computed from the inputs, stored, and read back."""
+    return runs.store_table(_build(spark, folder), _warehouse(spark, warehouse), name)
+
+
+def _landed(spark: SparkSession, folder: str, name: str, warehouse: str | None, feed: str | None = None) -> DataFrame:
+    """An appended table after landing all listed files (of one feed) with their audit rows."""
+    inputs, wh = FeedTables.from_folder(spark, folder), _warehouse(spark, warehouse)
+    ctx = RunContext(as_of=REPORTING_DATE)
+    runs.land_feed(inputs, wh, ctx, None if feed is None else F.col("feed") == feed)
+    schema = audit.AUDIT_SCHEMA if name == "ingestion_logs" else getattr(_build(spark, folder), name).schema
+    rows = runs.landed_rows(wh, name, schema)
+    return spark.createDataFrame([], schema) if rows is None else rows
+
+
 # Landing and the audit log -----------------------------------------------------------
-def land_member_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Member landing rows: positional text fields of every line but each file's first, with lineage."""
-    return _build(spark, folder).member_landing
+def land_member_feed(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Land member files: text fields of every line but each file's first, with lineage, and audit rows."""
+    return _landed(spark, folder, "member_landing", warehouse, "member")
 
 
-def land_redemption_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """Redemption landing rows: each line that is one JSON object, member_id promoted, with lineage."""
-    return _build(spark, folder).redemption_landing
+def land_redemption_feed(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Land redemption files: lines that are one JSON object, with lineage; others are kept as rejected."""
+    return _landed(spark, folder, "redemption_landing", warehouse, "redemption")
 
 
-def rejected_feed_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Dead letters of landing: redemption lines that are not one JSON object."""
-    return rejected_redemption_lines(FeedTables.from_folder(spark, folder).redemption_lines)
+def rejected_feed_lines(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Dead letters of landing, stored: redemption lines that are not one JSON object."""
+    rejected = rejected_redemption_lines(FeedTables.from_folder(spark, folder).redemption_lines)
+    return _warehouse(spark, warehouse).write("rejected_feed_lines", rejected)
 
 
 def landing_row_counts(spark: SparkSession, folder: str) -> DataFrame:
@@ -74,10 +90,9 @@ def _file_stats(inputs: FeedTables) -> DataFrame:
     )
 
 
-def ingestion_audit_log(spark: SparkSession, folder: str) -> DataFrame:
-    """One audit row per listed file: rows parsed, loaded and rejected, first error line, status."""
-    inputs = FeedTables.from_folder(spark, folder)
-    return audit.audit_rows(_file_stats(inputs), inputs.load_history, RunContext(as_of=REPORTING_DATE))
+def ingestion_audit_log(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Land all files; one audit row per file: rows parsed, loaded and rejected, first error line, status."""
+    return _landed(spark, folder, "ingestion_logs", warehouse)
 
 
 def load_new_files_once(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -141,14 +156,14 @@ def standardize_country(spark: SparkSession, folder: str) -> DataFrame:
     return members.standardize_country(b.member_landing, b.inputs.country_aliases)
 
 
-def stg_members(spark: SparkSession, folder: str) -> DataFrame:
+def stg_members(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Clean current members: all rules true, one row per member, the latest flight winning."""
-    return _build(spark, folder).stg_members
+    return _stored(spark, folder, "stg_members", warehouse)
 
 
-def quarantine_members(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_members(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Member rows failing any rule, with their landed values and every failed rule code."""
-    return _build(spark, folder).quarantine_members
+    return _stored(spark, folder, "quarantine_members", warehouse)
 
 
 def unrouted_members(spark: SparkSession, folder: str) -> DataFrame:
@@ -166,9 +181,9 @@ def member_country_moves(spark: SparkSession, folder: str) -> DataFrame:
     return members.member_country_moves(_build(spark, folder).member_routed)
 
 
-def country_member_tables(spark: SparkSession, folder: str) -> DataFrame:
+def country_member_tables(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The five country member marts as one table tagged with each member's mart."""
-    return _build(spark, folder).country_member_tables
+    return _stored(spark, folder, "country_member_tables", warehouse)
 
 
 def member_mix_by_country(spark: SparkSession, folder: str) -> DataFrame:
@@ -182,9 +197,9 @@ def flatten_redemption_lines(spark: SparkSession, folder: str) -> DataFrame:
     return _build(spark, folder).flattened
 
 
-def raw_redemption_feed(spark: SparkSession, folder: str) -> DataFrame:
+def raw_redemption_feed(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The stored feed merged with all flattened transactions, latest version per txn_id."""
-    return _build(spark, folder).raw_redemption_feed
+    return _stored(spark, folder, "raw_redemption_feed", warehouse)
 
 
 def txn_state_schema_sync(spark: SparkSession, folder: str) -> DataFrame:
@@ -234,19 +249,19 @@ def redemption_rule_failures_by_file(spark: SparkSession, folder: str) -> DataFr
     return redemptions.redemption_rule_failures_by_file(_build(spark, folder).redemption_routed)
 
 
-def stg_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+def stg_redemptions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Clean current transactions of clean members, one per txn_id, latest version winning."""
-    return _build(spark, folder).stg_redemptions
+    return _stored(spark, folder, "stg_redemptions", warehouse)
 
 
-def quarantine_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+def quarantine_redemptions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Merged transactions failing any rule, raw text kept, with failed codes and a record id."""
-    return _build(spark, folder).quarantine_redemptions
+    return _stored(spark, folder, "quarantine_redemptions", warehouse)
 
 
-def orphan_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+def orphan_redemptions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Valid transactions whose member is not clean, one per file and txn_id, with the reason."""
-    return _build(spark, folder).orphan_redemptions
+    return _stored(spark, folder, "orphan_redemptions", warehouse)
 
 
 def orphan_recovery_candidates(
@@ -277,14 +292,14 @@ def quarantine_reason_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 
 # Marts ----------------------------------------------------------------------------------
-def fct_member_redemptions(spark: SparkSession, folder: str) -> DataFrame:
+def fct_member_redemptions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The transaction fact: each clean transaction with its member's current profile."""
-    return _build(spark, folder).fct_member_redemptions
+    return _stored(spark, folder, "fct_member_redemptions", warehouse)
 
 
-def agg_country_redemption_summary(spark: SparkSession, folder: str) -> DataFrame:
+def agg_country_redemption_summary(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """The fact summarised by member country, partner, partner type and status."""
-    return _build(spark, folder).agg_country_redemption_summary
+    return _stored(spark, folder, "agg_country_redemption_summary", warehouse)
 
 
 def partitioned_fact_write(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
@@ -374,9 +389,11 @@ def check_table_contract(spark: SparkSession, folder: str) -> DataFrame:
     return quality.check_table_contract(_tables(_build(spark, folder)))
 
 
-def data_quality_report(spark: SparkSession, folder: str) -> DataFrame:
-    """One PASS or FAIL row per data-quality check."""
-    return quality.data_quality_report(_tables(_build(spark, folder)))
+def data_quality_report(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Build and publish all tables, check what was published, and store one PASS or FAIL row per check."""
+    wh = _warehouse(spark, warehouse)
+    runs.refresh(spark, FeedTables.from_folder(spark, folder), wh, RunContext(as_of=REPORTING_DATE))
+    return wh.read("data_quality_report")
 
 
 def check_seed_aliases(spark: SparkSession, folder: str) -> DataFrame:

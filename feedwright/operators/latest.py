@@ -26,11 +26,17 @@ def merge_latest(
     match another row; they are all kept, identical ones once, so merging the same batch
     twice changes nothing. Merging batches one at a time or all at once gives the same rows.
     """
-    both = stored.unionByName(incoming)
-    # One shuffle for both cases: a row with a key groups by the key, a row without one groups
-    # by its own values, so identical key-less rows collapse and all others stay.
-    whole_row = F.struct(*[F.col(c) for c in both.columns])
+    return latest_versions(stored.unionByName(incoming), key, order)
+
+
+def latest_versions(versions: DataFrame, key: str, order: list[Column]) -> DataFrame:
+    """The latest version of every key under `order`, and all rows without a key, identical ones once.
+
+    One shuffle serves both: a row with a key groups by the key, a row without one groups by its
+    own values.
+    """
+    whole_row = F.struct(*[F.col(c) for c in versions.columns])
     group = F.struct(
         F.col(key).alias("key"), F.when(F.col(key).isNull(), whole_row).alias("row")
     )
-    return latest_per_key(both.withColumn("_group", group), ["_group"], order).drop("_group")
+    return latest_per_key(versions.withColumn("_group", group), ["_group"], order).drop("_group")

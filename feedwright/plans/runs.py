@@ -1,7 +1,7 @@
 """Whole pipeline runs that store their tables: nightly refresh, incremental runs and replay.
 
-A run lands the listed files that its warehouse has not loaded yet, appends their audit rows,
-merges their transactions into the stored feed, rebuilds staging and marts, merges new dead
+A run lands the listed files that its warehouse has not loaded yet, appends their audit rows
+and their transactions to the stored feed, rebuilds staging and marts, merges new dead
 letters without deleting old ones, and runs the quality checks after publishing. Every step
 can be repeated after a stop: a landing batch counts only once its audit rows are stored, which
 happens after its transactions are merged; the feed merge ignores versions it already has, and
@@ -14,17 +14,17 @@ import datetime as dt
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from feedwright.operators.latest import latest_per_key
-from feedwright.operators.merge import after_watermark, upsert, watermark
+from feedwright.operators.merge import after_watermark, watermark
 from feedwright.plans import marts, members, quality, redemptions
 from feedwright.plans.build import LoyaltyBuild
+from feedwright.plans.merged import DEAD_LETTER_KEYS, dead_letter_table, feed_table, member_table
 from feedwright.plans.warehouse import Warehouse
 from feedwright.session import RunContext, wall_clock
-from feedwright.sources.audit import AUDIT_SCHEMA, audit_rows, files_with_stats, line_stats, unloaded_files
+from feedwright.sources.audit import AUDIT_SCHEMA, audit_rows, files_with_stats, landed_stats, unloaded_files
 from feedwright.sources.feeds import FeedTables
 from feedwright.sources.landing import classify_redemption_lines, rejected_from_parsed
 
@@ -79,39 +79,25 @@ def _lines_of(lines: DataFrame, files: DataFrame) -> DataFrame:
 
 @dataclass
 class LandedBatch:
-    """A landed batch: its name, its audit rows and its classified redemption lines (cached until `commit`)."""
+    """A landed batch: its name, and its audit rows, which `commit` stores."""
 
     batch: str
-    classified: DataFrame
     audit: DataFrame
 
+    @property
+    def number(self) -> int:
+        return int(self.batch[len(_LOAD):])
+
     def commit(self, warehouse: Warehouse) -> None:
         """Store the audit rows; from then on the batch counts and its files aren't loaded again."""
         warehouse.append("ingestion_logs", self.audit, self.batch)
-        self.classified.unpersist()
-
 
-def land_files(
-    inputs: FeedTables,
-    warehouse: Warehouse,
-    ctx: RunContext,
-    files: DataFrame,
-    previous_log: DataFrame | None,
-) -> LandedBatch | None:
-    """Land the given files as one batch, which counts once it is committed; None without files.
 
-    Each redemption line is parsed once for landing: the lines are cached with their
-    promoted member_id and a validity flag, which serve the landed rows, the rejected lines
-    and the audit counts.
-    """
-    if files.isEmpty():
-        return None
-    batch = _next_batch(warehouse)
-    scoped = LoyaltyBuild(inputs.restricted_to(files), ctx, materialize=False)
-    warehouse.append("member_landing", scoped.member_landing, batch)
-    parsed = classify_redemption_lines(_lines_of(inputs.redemption_lines, files))
+def _land_redemptions(inputs: FeedTables, warehouse: Warehouse, files: DataFrame, batch: str) -> None:
+    """Land the lines of the given files, readable or not; each line is parsed once for both tables."""
     classified = (
-        parsed.select(
+        classify_redemption_lines(_lines_of(inputs.redemption_lines, files))
+        .select(
             "file_path",
             "line_number",
             "line",
@@ -132,10 +118,70 @@ def land_files(
         ),
         batch,
     )
-    as_parsed = classified.withColumn("doc", F.when(F.col("valid"), F.lit(True)))
-    warehouse.append("rejected_lines", rejected_from_parsed(as_parsed), batch)
-    stats = files_with_stats(files, line_stats(_lines_of(inputs.member_lines, files), as_parsed))
-    return LandedBatch(batch, classified, audit_rows(stats, previous_log, ctx))
+    rejected = rejected_from_parsed(classified.withColumn("doc", F.when(F.col("valid"), F.lit(True))))
+    warehouse.append("rejected_lines", rejected, batch)
+    classified.unpersist()
+
+
+def land_files(
+    inputs: FeedTables,
+    warehouse: Warehouse,
+    ctx: RunContext,
+    files: DataFrame,
+    previous_log: DataFrame | None,
+) -> LandedBatch | None:
+    """Land the given files as one batch, which counts once it is committed; None without files.
+
+    The audit counts come from the landed and the rejected rows as they were stored.
+    """
+    feeds = {r["feed"] for r in files.select("feed").distinct().collect()}
+    if not feeds:
+        return None
+    batch = _next_batch(warehouse)
+    build = LoyaltyBuild(inputs.restricted_to(files), ctx, materialize=False)
+    schemas = {name: _feed_schema(build, name) for name in ("member_landing", "redemption_landing", "rejected_lines")}
+    if "member" in feeds:
+        warehouse.append("member_landing", build.member_landing, batch)
+    if "redemption" in feeds:
+        _land_redemptions(inputs, warehouse, files, batch)
+    for name, feed in (("member_landing", "member"), ("redemption_landing", "redemption"), ("rejected_lines", "redemption")):
+        if feed not in feeds:  # replace what a stopped load may have left under this batch's name
+            warehouse.append(name, warehouse.spark.createDataFrame([], schemas[name]), batch)
+    members_, redemptions_, rejected = (warehouse.read_appended(name, schema, [batch]) for name, schema in schemas.items())
+    stats = files_with_stats(files, landed_stats([members_, redemptions_], rejected))
+    return LandedBatch(batch, audit_rows(stats, previous_log, ctx))
+
+
+def land_feed(inputs: FeedTables, warehouse: Warehouse, ctx: RunContext, condition: Column | None = None) -> None:
+    """Land all listed files that satisfy `condition` and append their audit rows after the earlier log."""
+    files = inputs.feed_files if condition is None else inputs.feed_files.where(condition)
+    landed = land_files(inputs, warehouse, ctx, files, inputs.load_history)
+    if landed is not None:
+        landed.commit(warehouse)
+
+
+#: Columns whose values get a folder each.
+PARTITIONED_BY = {"country_member_tables": ["mart_table"]}
+
+
+def store_table(build: LoyaltyBuild, warehouse: Warehouse, name: str) -> DataFrame:
+    """Compute one table of `build`, store it the way whole runs do, and return what is stored.
+
+    The feed and the dead letters are merged into what the warehouse holds; others are overwritten.
+    """
+    if name == "raw_redemption_feed":
+        feed = feed_table(warehouse)
+        feed.start(build.stored_feed)
+        feed.append(build.flattened, feed.next_batch())
+        return feed.read()
+    rows = getattr(build, name)
+    if name in DEAD_LETTER_KEYS:
+        table = dead_letter_table(warehouse, name, rows.schema)
+        table.append(rows, table.next_batch())
+        return table.read()
+    if name == "fct_member_redemptions":
+        return write_partitioned_fact(warehouse, rows)
+    return warehouse.write(name, rows, PARTITIONED_BY.get(name))
 
 
 class PipelineRun:
@@ -181,28 +227,24 @@ class PipelineRun:
             previous = previous.unionByName(own_log.select("log_id"))
         landed = land_files(self.inputs, wh, ctx, new_files, previous)
 
-        # Merge this batch's transactions into the stored feed.
-        stored_feed = wh.read("raw_redemption_feed")
-        if stored_feed is None:
-            stored_feed = redemptions.stored_feed(self.inputs.redemption_txn_state)
-        merged = stored_feed
-        if landed is not None:
-            batch_rows = wh.read_appended(
-                "redemption_landing", self.schema("redemption_landing"), [landed.batch]
-            )
-            merged = redemptions.merge_feed(stored_feed, redemptions.flatten_landed(batch_rows))
-        b.pin("raw_redemption_feed", wh.write("raw_redemption_feed", merged.select(*redemptions.FEED_COLUMNS)))
+        # Append this batch's transactions to the stored feed.
+        feed = feed_table(wh)
+        feed.start(redemptions.stored_feed(self.inputs.redemption_txn_state))
         if landed is not None:
+            lines = wh.read_appended("redemption_landing", self.schema("redemption_landing"), [landed.batch])
+            feed.append(redemptions.flatten_landed(lines), landed.number)
             landed.commit(wh)
+            feed.compact(landed.number)
+        b.pin("raw_redemption_feed", self._persist(feed.read()))
 
         # Staging, rebuilt from everything landed so far.
         b.pin("member_landing", self.stored("member_landing"))
         b.pin("member_routed", self._persist(b.member_routed))
-        b.pin("stg_members", wh.write("stg_members", b.stg_members))
+        b.pin("stg_members", store_table(b, wh, "stg_members"))
         b.pin("redemption_routed", self._persist(b.redemption_routed))
         b.pin("redemptions_with_members", self._persist(b.redemptions_with_members))
         b.pin("stg_redemptions_with_members", self._persist(b.stg_redemptions_with_members))
-        b.pin("stg_redemptions", wh.write("stg_redemptions", b.stg_redemptions))
+        b.pin("stg_redemptions", store_table(b, wh, "stg_redemptions"))
 
         # Dead letters: only rows after each table's high-water mark, merged without deletes.
         q_members = self._merge_dead_letters(
@@ -210,7 +252,6 @@ class PipelineRun:
             lambda mark: members.quarantine_members(
                 after_watermark(b.member_routed, "ingestion_timestamp", mark), ctx.run_ts
             ),
-            ["source_file_name", "source_file_row_number"],
         )
         b.pin("quarantine_members", q_members)
         b.pin(
@@ -220,7 +261,6 @@ class PipelineRun:
                 lambda mark: redemptions.quarantine_redemptions(
                     after_watermark(b.redemption_routed, "ingestion_timestamp", mark), ctx.run_ts
                 ),
-                ["quarantine_record_id"],
             ),
         )
         b.pin(
@@ -232,20 +272,12 @@ class PipelineRun:
                     q_members,
                     ctx.run_ts,
                 ),
-                ["source_file_name", "txn_id"],
             ),
         )
 
         # Marts: all five country tables in one overwrite, the laid-out fact and its summary.
-        b.pin(
-            "country_member_tables",
-            wh.write("country_member_tables", b.country_member_tables, partition_by=["mart_table"]),
-        )
-        b.pin("fct_member_redemptions", write_partitioned_fact(wh, b.fct_member_redemptions))
-        b.pin(
-            "agg_country_redemption_summary",
-            wh.write("agg_country_redemption_summary", b.agg_country_redemption_summary),
-        )
+        for name in ("country_member_tables", "fct_member_redemptions", "agg_country_redemption_summary"):
+            b.pin(name, store_table(b, wh, name))
 
         # Checks run after publishing and report without stopping the build.
         report = wh.write("data_quality_report", quality.data_quality_report(self.table))
@@ -258,11 +290,12 @@ class PipelineRun:
             return self.stored(name)
         return getattr(self.build, name)
 
-    def _merge_dead_letters(self, name: str, new_rows, keys: list[str]) -> DataFrame:
-        stored = self.warehouse.read(name)
-        fresh = new_rows(watermark(stored, "ingestion_timestamp"))
-        merged = fresh if stored is None else upsert(stored, fresh, keys)
-        return self.warehouse.write(name, merged)
+    def _merge_dead_letters(self, name: str, new_rows) -> DataFrame:
+        """Append the rows ingested after the latest stored one; the table never loses a row."""
+        table = dead_letter_table(self.warehouse, name, getattr(self.build, name).schema)
+        table.append(new_rows(watermark(table.read(), "ingestion_timestamp")), table.next_batch())
+        table.compact(table.next_batch() - 1)
+        return table.read()
 
     def table_counts(self, report: DataFrame) -> DataFrame:
         def count(name: str, df: DataFrame) -> DataFrame:
@@ -334,9 +367,9 @@ def daily_replay(
     ctx: RunContext,
     max_runs: int | None = None,
 ) -> DataFrame:
-    """Replay the feeds one load run at a time, storing the feed and member state after each run.
+    """Replay the feeds one load run at a time, adding each run's rows to the stored feed and member state.
 
-    Progress is recorded after both tables are stored, so a stopped replay resumes after its
+    Progress is recorded after both tables have the run's rows, so a stopped replay resumes after its
     last completed run. `max_runs` stops early after that many runs (to simulate a stop).
     Returns the member state after the last completed run.
     """
@@ -344,47 +377,26 @@ def daily_replay(
         r["load_run_at"]
         for r in inputs.feed_files.select("load_run_at").distinct().orderBy("load_run_at").collect()
     ]
-    versions = warehouse.versions(REPLAY_PROGRESS)
-    done = 0
-    if versions:
-        done = versions[-1]
-        feed = warehouse.read(REPLAY_FEED, version=done)
-        state = warehouse.read(REPLAY_MEMBERS, version=done)
-    else:
-        feed = redemptions.stored_feed(inputs.redemption_txn_state)
-        state = None
-    performed = 0
-    for index, run_at in enumerate(runs, start=1):
+    done = max(warehouse.versions(REPLAY_PROGRESS), default=0)
+    whole = LoyaltyBuild(inputs, ctx, materialize=False)
+    feed = feed_table(warehouse, REPLAY_FEED)
+    feed.start(redemptions.stored_feed(inputs.redemption_txn_state))
+    state = member_table(warehouse, REPLAY_MEMBERS, whole.stg_members.schema)
+    for index, run_at in enumerate(runs[: None if max_runs is None else done + max_runs], start=1):
         if index <= done:
             continue
-        if max_runs is not None and performed >= max_runs:
-            break
         files = inputs.feed_files.where(F.col("load_run_at") == wall_clock(run_at))
-        scoped = LoyaltyBuild(inputs.restricted_to(files), ctx)
+        scoped = LoyaltyBuild(inputs.restricted_to(files), ctx, materialize=False)
         batch = f"run{index:06d}"
-        warehouse.append("member_landing", scoped.member_landing, batch)
-        warehouse.append("redemption_landing", scoped.redemption_landing, batch)
-        landed_members = warehouse.read_appended("member_landing", scoped.member_landing.schema, [batch])
-        landed_redemptions = warehouse.read_appended(
-            "redemption_landing", scoped.redemption_landing.schema, [batch]
-        )
-        merged = redemptions.merge_feed(feed, redemptions.flatten_landed(landed_redemptions))
-        feed = warehouse.write(REPLAY_FEED, merged.select(*redemptions.FEED_COLUMNS), version=index)
-        routed = members.route_members(
-            members.type_members(landed_members, inputs.country_aliases, ctx.as_of), ctx.as_of
-        )
-        clean = routed.where(F.col("routing") == "clean").select(*members.MEMBER_COLUMNS)
-        candidates = clean if state is None else state.unionByName(clean)
-        best = latest_per_key(candidates, ["member_id"], members.member_recency())
-        state = warehouse.write(REPLAY_MEMBERS, best.select(*members.MEMBER_COLUMNS), version=index)
-        warehouse.write(
-            REPLAY_PROGRESS,
-            spark.range(1).select(
-                F.lit(index).alias("run_index"), wall_clock(run_at).alias("load_run_at")
-            ),
-            version=index,
-        )
-        performed += 1
-    if state is None:
-        return LoyaltyBuild(inputs.with_files(F.lit(False)), ctx).stg_members
-    return state
+        for name in ("member_landing", "redemption_landing"):
+            warehouse.append(name, getattr(scoped, name), batch)
+            scoped.pin(name, warehouse.read_appended(name, _feed_schema(whole, name), [batch]))
+        feed.append(redemptions.flatten_landed(scoped.redemption_landing), index)
+        state.append(scoped.stg_members, index)
+        progress = spark.range(1).select(F.lit(index).alias("run_index"), wall_clock(run_at).alias("load_run_at"))
+        warehouse.write(REPLAY_PROGRESS, progress, version=index)
+        done = index
+        feed.compact(index)
+        state.compact(index)
+    current = state.read(until=done)
+    return whole.stg_members.where(F.lit(False)) if current is None else current
