@@ -14,17 +14,22 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.plans import analytics, dead_letters, history, members, operations, quality, redemptions, runs
+from feedwright.plans import analytics, corrections, dead_letters, history, members, operations, quality, redemptions, runs
 from feedwright.plans.build import LoyaltyBuild
+from feedwright.plans.merged import dead_letter_table
 from feedwright.plans.warehouse import Warehouse
 from feedwright.session import RunContext, checkpoint_dir, wall_clock
 from feedwright.sources import audit
 from feedwright.sources.feeds import FeedTables
-from feedwright.sources.landing import rejected_redemption_lines
+from feedwright.sources.landing import land_member_lines, rejected_redemption_lines
 
 REPORTING_DATE = dt.date(2024, 7, 1)
 # Run 1 of the incremental job sees the files loaded before this time.
 INCREMENTAL_SPLIT = dt.datetime(2024, 4, 1)
+# Spellings that the alias seed lacks, with their standard codes.
+ADDED_ALIASES = {"U.S.A.": "USA", "INDIAA": "IND", "AUST": "AUS"}
+# The field that one sender appends to member lines.
+POST_CODE_POSITION = 13
 # The filtered read served by the partitioned fact.
 SLICE_COUNTRY = "USA"
 SLICE_FIRST = dt.date(2024, 3, 1)
@@ -434,6 +439,58 @@ def check_dead_letter_tables(spark: SparkSession, folder: str, warehouse: str |
     return dead_letters.check_dead_letter_tables(stored.__getitem__)
 
 
+# Repairs of stored tables -----------------------------------------------------------------
+def orphan_replay(
+    spark: SparkSession, folder: str, earlier_before: dt.datetime = INCREMENTAL_SPLIT, warehouse: str | None = None
+) -> DataFrame:
+    """Replay orphans of an earlier run whose member is clean now, and mark every dead letter's status.
+
+    The earlier run stores its tables. Then the later files come: only transactions with new versions
+    and recovered orphans are staged again, and the orphan table gets its marks as one small batch.
+    """
+    inputs, wh, ctx = FeedTables.from_folder(spark, folder), _warehouse(spark, warehouse), RunContext(as_of=REPORTING_DATE)
+    is_early = F.col("load_run_at") < wall_clock(earlier_before)
+    earlier, now = LoyaltyBuild(inputs.with_files(is_early), ctx), LoyaltyBuild(inputs, ctx)
+    staged = runs.store_table(earlier, wh, "stg_redemptions")
+    runs.store_table(earlier, wh, "orphan_redemptions")
+    resent = LoyaltyBuild(inputs.with_files(~is_early), ctx).flattened.select(F.trim("txn_id").alias("txn_id"))
+    clean = runs.store_table(now, wh, "stg_members")
+    staged = wh.write("stg_redemptions", corrections.restage_transactions(staged, now.redemption_routed, clean, resent))
+    return runs.replay_orphans(wh, now.redemption_routed, staged, clean, earlier.orphan_redemptions.schema, ctx)
+
+
+def alias_change_replay(
+    spark: SparkSession, folder: str, added: dict[str, str] = ADDED_ALIASES, warehouse: str | None = None
+) -> DataFrame:
+    """Route quarantined member rows again after aliases are added to the seed, and release those that pass."""
+    b, wh = _build(spark, folder), _warehouse(spark, warehouse)
+    runs.store_table(b, wh, "stg_members")
+    runs.store_table(b, wh, "quarantine_members")
+    return runs.apply_aliases(wh, b, added)
+
+
+def post_code_backfill(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Land member files again with the post code that some lines carry; what it changes per clean member."""
+    b, wh = _build(spark, folder), _warehouse(spark, warehouse)
+    before = runs.store_table(b, wh, "stg_members")
+    again = _build(spark, folder)
+    lines, files = again.inputs.member_lines, again.inputs.feed_files
+    again.pin("member_landing", land_member_lines(lines, files, post_code_position=POST_CODE_POSITION))
+    after = runs.store_table(again, wh, "stg_members")
+    failing = again.quarantine_members.where(F.col("quarantine_reason").contains("R08:"))
+    table = dead_letter_table(wh, "quarantine_members", failing.schema)
+    table.append(failing, table.next_batch())
+    return corrections.backfill_outcomes(before, after)
+
+
+def late_file_redemptions(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Miles per month of transactions that came only in late or resent files; the transactions are stored."""
+    b = _build(spark, folder)
+    late = operations.delivered_late() | operations.resent()
+    found = corrections.late_redemptions(b.stg_redemptions, b.flattened, b.stored_feed, b.inputs.feed_files, late)
+    return corrections.late_by_month(_warehouse(spark, warehouse).write("late_redemptions", found))
+
+
 # Whole runs -----------------------------------------------------------------------------
 def full_refresh_run(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Build every table from raw files to marts and checks in one run; row count per table."""

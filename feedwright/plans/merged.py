@@ -11,9 +11,10 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructField, StructType, TimestampNTZType
 
 from feedwright.operators.latest import latest_per_key, latest_versions
+from feedwright.operators.merge import conform
 from feedwright.plans import members, redemptions
 from feedwright.plans.warehouse import Warehouse
 
@@ -53,8 +54,13 @@ class MergedTable:
         return max([base or 0, *map(int, batches)]) + 1
 
     def append(self, rows: DataFrame, batch: int) -> None:
-        """Write one batch of row versions, and nothing else."""
-        self.warehouse.append(self.name, rows.select(*self.schema.names), f"{batch:09d}")
+        """Write one batch of row versions, and nothing else; columns that they lack are NULL."""
+        columns = [(f.name, f.dataType.simpleString()) for f in self.schema]
+        self.warehouse.append(self.name, conform(rows, columns), f"{batch:09d}")
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Make `rows` the whole table, for the repairs that take rows out, and return what is stored."""
+        return self.warehouse.write(self.name, rows.select(*self.schema.names), version=self.next_batch())
 
     def read(self, until: int | None = None) -> DataFrame | None:
         """The merged rows, as of batch `until` if given; None if there is nothing."""
@@ -87,8 +93,14 @@ DEAD_LETTER_KEYS = {
 }
 
 
+#: What replaying adds to an orphan's row; both are NULL until its first replay.
+REPLAY_COLUMNS = [StructField("replay_status", StringType()), StructField("replayed_at", TimestampNTZType())]
+
+
 def dead_letter_table(warehouse: Warehouse, name: str, schema: StructType) -> MergedTable:
-    """A dead-letter table: later rows of a key replace earlier ones, and none is ever deleted."""
+    """A dead-letter table: later rows of a key replace earlier ones, and runs never delete any."""
+    if name == "orphan_redemptions":
+        schema = StructType([*schema, *REPLAY_COLUMNS])
     return MergedTable(warehouse, name, schema, newest_batch_wins(*DEAD_LETTER_KEYS[name]))
 
 

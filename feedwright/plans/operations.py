@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from feedwright.functions.text import field, split_fields, trim_spaces
@@ -78,17 +78,23 @@ def repeated_file_deliveries(files: DataFrame, lines: DataFrame) -> DataFrame:
     )
 
 
-def feed_health_by_source(file_stats: DataFrame) -> DataFrame:
-    """Per (source_system, feed): listed, empty, late and resent files, lines, rejects and landed rows.
+def delivered_late() -> Column:
+    """Whether a listed file came after 06:00 on the day after its business date."""
+    return F.col("delivered_at") > F.date_add("file_date", 1).cast("timestamp_ntz") + F.expr("INTERVAL 6 HOURS")
 
-    A file is late when delivered after 06:00 on the day after its business date.
-    """
-    deadline = F.date_add("file_date", 1).cast("timestamp_ntz") + F.expr("INTERVAL 6 HOURS")
+
+def resent() -> Column:
+    """Whether a listed file is a repeated delivery."""
+    return F.col("file_path").contains("/resend/")
+
+
+def feed_health_by_source(file_stats: DataFrame) -> DataFrame:
+    """Per (source_system, feed): listed, empty, late and resent files, lines, rejects and landed rows."""
     return file_stats.groupBy("source_system", "feed").agg(
         F.count(F.lit(1)).alias("files"),
         F.count_if(F.col("lines") == 0).alias("empty_files"),
-        F.count_if(F.col("delivered_at") > deadline).alias("late_files"),
-        F.count_if(F.col("file_path").contains("/resend/")).alias("resent_files"),
+        F.count_if(delivered_late()).alias("late_files"),
+        F.count_if(resent()).alias("resent_files"),
         F.sum("lines").cast("bigint").alias("lines"),
         F.sum("rows_rejected").cast("bigint").alias("rejected_lines"),
         F.sum("rows_loaded").cast("bigint").alias("landed_rows"),

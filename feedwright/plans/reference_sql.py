@@ -8,6 +8,8 @@ Dates are those of the registered jobs: reporting date 2024-07-01.
 
 from __future__ import annotations
 
+import re
+
 AS_OF = "DATE '2024-07-01'"
 
 
@@ -745,15 +747,16 @@ SELECT check_name, table_name, column_name, CAST(failures AS BIGINT) AS failures
 FROM report""")
 
 
+def _again(chain: str, prefix: str) -> str:
+    """A chain of tables under prefixed names, so that two states of them can be compared."""
+    for name in re.findall(r"^(\w+) AS \(", chain, flags=re.M):
+        chain = re.sub(rf"\b{name}\b", prefix + name, chain)
+    return chain
+
+
 def _earlier_chain(prefix: str = "e_") -> str:
     """The whole table chain again under prefixed names, seeing only the files of `early_files`."""
-    import re
-
-    body = ALL_CTES[len("WITH "):]
-    names = re.findall(r"^(\w+) AS \(", body, flags=re.M)
-    for name in sorted(names, key=len, reverse=True):
-        body = re.sub(rf"\b{name}\b", prefix + name, body)
-    return re.sub(r"\bfeed_files\b", "early_files", body)
+    return re.sub(r"\bfeed_files\b", "early_files", _again(ALL_CTES[len("WITH "):], prefix))
 
 
 ORPHAN_RECOVERY_CANDIDATES_SQL = (
@@ -817,3 +820,57 @@ days AS (
 SELECT table_name, reason, count(*) AS waiting_rows, min(d) AS min_wait_days, max(d) AS max_wait_days,
        round(sum(d)::DECIMAL(18,0) / count(*), 2) AS avg_wait_days
 FROM days GROUP BY ALL"""
+
+_EARLY_FILES = "WITH early_files AS (SELECT * FROM feed_files WHERE load_run_at < TIMESTAMP '2024-04-01'),\n"
+_EARLIER_AND_NOW = _EARLY_FILES + _earlier_chain().rstrip() + ",\n" + ALL_CTES[len("WITH "):]
+
+ORPHAN_REPLAY_SQL = _EARLIER_AND_NOW + """
+SELECT o.*, CASE WHEN m.member_id IS NULL THEN 'WAITING' WHEN t.txn_id IS NULL THEN 'SUPERSEDED' ELSE 'REPLAYED' END AS replay_status
+FROM e_orphan_redemptions o
+LEFT JOIN stg_members m ON m.member_id = o.member_id
+LEFT JOIN stg_redemptions t ON t.txn_id = o.txn_id AND t.member_id = o.member_id AND t.source_file_name = o.source_file_name"""
+
+# The member tables as they are with three more aliases, beside those of the given seed.
+_MORE_ALIASES = """
+WITH more_aliases AS (
+  SELECT * FROM country_aliases
+  UNION ALL
+  SELECT code, standard, NULL FROM (VALUES ('U.S.A.', 'USA'), ('INDIAA', 'IND'), ('AUST', 'AUS')) added(code, standard)
+  WHERE code NOT IN (SELECT raw_country_code FROM country_aliases)),
+"""
+ALIAS_CHANGE_REPLAY_SQL = _MORE_ALIASES + _again(MEMBER_CTES.strip(), "n_").replace("country_aliases", "more_aliases") + ",\n" + MEMBER_CTES.strip() + """
+SELECT r.source_file_name, r.source_file_row_number, r.member_id, r.country,
+       CASE r.routing WHEN 'clean' THEN CASE WHEN s.member_id IS NULL THEN 'clean_superseded' ELSE 'clean_kept' END
+            ELSE r.routing END AS outcome,
+       n.quarantine_reason AS remaining_reason
+FROM quarantine_members q
+JOIN n_m_routed r USING (source_file_name, source_file_row_number)
+LEFT JOIN n_quarantine_members n USING (source_file_name, source_file_row_number)
+LEFT JOIN n_stg_members s USING (source_file_name, source_file_row_number)
+WHERE upper(trim(q.country, ' ')) IN ('U.S.A.', 'INDIAA', 'AUST')"""
+
+# The member tables as they are when landing takes the post code from field 13.
+_WITH_POST_CODES = _again(MEMBER_CTES.strip().replace("CAST(NULL AS VARCHAR) AS post_code", f"{_tok('p[13]')} AS post_code"), "n_")
+POST_CODE_BACKFILL_SQL = "WITH " + _WITH_POST_CODES + ",\n" + MEMBER_CTES.strip() + """
+SELECT s.member_id,
+       CASE WHEN n.member_id IS NULL THEN 'lost'
+            WHEN (n.source_file_name, n.source_file_row_number) <> (s.source_file_name, s.source_file_row_number) THEN 'other_record'
+            WHEN n.post_code IS NULL THEN 'unchanged' ELSE 'filled' END AS outcome,
+       n.post_code, n.source_file_name, n.source_file_row_number
+FROM stg_members s LEFT JOIN n_stg_members n USING (member_id)"""
+
+LATE_FILE_REDEMPTIONS_SQL = ALL_CTES + """,
+versions AS (
+  SELECT trim(txn_id, ' ') AS txn_id, x.ingestion_timestamp,
+         f.delivered_at > CAST(f.file_date + INTERVAL 1 DAY AS TIMESTAMP) + INTERVAL 6 HOUR OR contains(f.file_path, '/resend/') AS late
+  FROM flattened x JOIN feed_files f ON f.file_path = x.source_file_name
+  UNION ALL
+  SELECT trim(txn_id, ' '), ingestion_timestamp, false FROM redemption_txn_state),
+late AS (SELECT txn_id, min(ingestion_timestamp) AS first_seen FROM versions GROUP BY txn_id HAVING bool_and(late)),
+found AS (
+  SELECT date_trunc('month', t.txn_date) AS txn_month, t.miles_redeemed AS miles,
+         CAST(first_seen AS DATE) > date_trunc('month', t.txn_date) + INTERVAL 1 MONTH AS added
+  FROM stg_redemptions t JOIN late USING (txn_id))
+SELECT CAST(txn_month AS DATE) AS txn_month, count(*) AS late_transactions, sum(miles) AS late_miles,
+       count(*) FILTER (WHERE added) AS added_transactions, coalesce(sum(miles) FILTER (WHERE added), 0) AS added_miles
+FROM found GROUP BY ALL"""

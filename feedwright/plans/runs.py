@@ -19,11 +19,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from feedwright.operators.merge import after_watermark, watermark
-from feedwright.plans import marts, members, quality, redemptions
+from feedwright.plans import corrections, marts, members, quality, redemptions
 from feedwright.plans.build import LoyaltyBuild
 from feedwright.plans.merged import DEAD_LETTER_KEYS, dead_letter_table, feed_table, member_table
 from feedwright.plans.warehouse import Warehouse
-from feedwright.session import RunContext, wall_clock
+from feedwright.session import RunContext, checkpoint, wall_clock
 from feedwright.sources.audit import AUDIT_SCHEMA, audit_rows, files_with_stats, landed_stats, unloaded_files
 from feedwright.sources.feeds import FeedTables
 from feedwright.sources.landing import classify_redemption_lines, rejected_from_parsed
@@ -178,12 +178,44 @@ def store_table(build: LoyaltyBuild, warehouse: Warehouse, name: str) -> DataFra
     if name in DEAD_LETTER_KEYS:
         table = dead_letter_table(warehouse, name, rows.schema)
         table.append(rows, table.next_batch())
-        return table.read()
+        return table.read().select(*rows.columns)
     if name == "fct_member_redemptions":
         return write_partitioned_fact(warehouse, rows)
     return warehouse.write(name, rows, PARTITIONED_BY.get(name))
 
 
+def replay_orphans(
+    warehouse: Warehouse, routed: DataFrame, staged: DataFrame, clean_members: DataFrame, orphan_schema: StructType, ctx: RunContext
+) -> DataFrame:
+    """Move stored orphans whose member is clean now into stg_redemptions; the orphan table with its marks.
+
+    Only transactions of recovered orphans are computed anew, so a later version is never displaced.
+    The marks are appended after the move: a replay stopped in between is repeated by the next one.
+    """
+    table = dead_letter_table(warehouse, "orphan_redemptions", orphan_schema)
+    orphans = table.read()
+    recovered = corrections.recovered_orphans(orphans, clean_members).select("txn_id")
+    staged = warehouse.write("stg_redemptions", corrections.restage_transactions(staged, routed, clean_members, recovered))
+    table.append(corrections.replay_marks(orphans, clean_members, staged, ctx.run_ts), table.next_batch())
+    return table.read()
+
+
+def apply_aliases(warehouse: Warehouse, build: LoyaltyBuild, added: dict[str, str]) -> DataFrame:
+    """Route the stored member dead letters again that `added` aliases (to standard codes) touch; their outcomes.
+
+    Released rows compete for their member's place in stg_members before they leave the dead letters,
+    so a run stopped in between loses none.
+    """
+    ctx = build.ctx
+    letters = dead_letter_table(warehouse, "quarantine_members", build.quarantine_members.schema)
+    quarantined = letters.read()
+    aliases = corrections.extended_aliases(build.inputs.country_aliases, added)
+    rerouted = checkpoint(corrections.reroute_countries(quarantined, aliases, list(added), ctx.as_of))
+    clean = warehouse.write("stg_members", corrections.with_released(warehouse.read("stg_members"), rerouted))
+    letters.replace(corrections.still_quarantined(quarantined, rerouted, ctx.run_ts))
+    return corrections.reroute_outcomes(rerouted, clean)
+
+
 class PipelineRun:
     """One run of the nightly job against a warehouse."""
 
@@ -292,10 +324,11 @@ class PipelineRun:
 
     def _merge_dead_letters(self, name: str, new_rows) -> DataFrame:
         """Append the rows ingested after the latest stored one; the table never loses a row."""
-        table = dead_letter_table(self.warehouse, name, getattr(self.build, name).schema)
+        schema = getattr(self.build, name).schema
+        table = dead_letter_table(self.warehouse, name, schema)
         table.append(new_rows(watermark(table.read(), "ingestion_timestamp")), table.next_batch())
         table.compact(table.next_batch() - 1)
-        return table.read()
+        return table.read().select(*schema.names)
 
     def table_counts(self, report: DataFrame) -> DataFrame:
         def count(name: str, df: DataFrame) -> DataFrame:
