@@ -14,7 +14,21 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from feedwright.plans import analytics, corrections, dead_letters, history, members, operations, quality, redemptions, runs
+from feedwright.plans import (
+    analytics,
+    corrections,
+    dead_letters,
+    documents,
+    history,
+    mart_tests,
+    members,
+    operations,
+    quality,
+    redemptions,
+    restatements,
+    runs,
+    schemas,
+)
 from feedwright.plans.build import LoyaltyBuild
 from feedwright.plans.merged import dead_letter_table
 from feedwright.plans.warehouse import Warehouse
@@ -218,6 +232,12 @@ def new_rows_since_watermark(spark: SparkSession, folder: str) -> DataFrame:
     return analytics.new_rows_since_watermark(b.flattened, b.inputs.load_history)
 
 
+def redemption_document_drift(spark: SparkSession, folder: str) -> DataFrame:
+    """Keys and value types in each sender's redemption documents, since when, and whether they are loaded."""
+    b = _build(spark, folder)
+    return documents.redemption_document_drift(b.redemption_landing, b.inputs.feed_files)
+
+
 def _versions(b: LoyaltyBuild) -> DataFrame:
     return analytics.redemption_versions(b.flattened, b.inputs.redemption_txn_state)
 
@@ -439,6 +459,40 @@ def check_dead_letter_tables(spark: SparkSession, folder: str, warehouse: str |
     return dead_letters.check_dead_letter_tables(stored.__getitem__)
 
 
+def mart_test_run(spark: SparkSession, folder: str, layer: str = mart_tests.MARTS, warehouse: str | None = None) -> DataFrame:
+    """Publish the marts and run the tests declared for one layer on them, one PASS or FAIL row per test."""
+    b, wh = _build(spark, folder), _warehouse(spark, warehouse)
+    stored = {}
+    for name in runs.MART_TABLES:
+        stored[name] = b.pin(name, runs.store_table(b, wh, name))
+    countries = stored["country_member_tables"]
+    return mart_tests.run_tests(lambda name: stored[name] if name in stored else countries.where(F.col("mart_table") == name), layer)
+
+
+def declared_table_schemas(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
+    """Store every staging and mart table with its declared columns; per column its type, NULLs and over-long text."""
+    stored = runs.store_published(_build(spark, folder), _warehouse(spark, warehouse))
+    return schemas.declared_table_schemas(stored.__getitem__)
+
+
+def gated_mart_publish(
+    spark: SparkSession, folder: str, earlier_before: dt.datetime = INCREMENTAL_SPLIT, warehouse: str | None = None
+) -> DataFrame:
+    """Replace the marts of an earlier run only where the new ones pass their tests; outcome and rows per table."""
+    inputs, wh, ctx = FeedTables.from_folder(spark, folder), _warehouse(spark, warehouse), RunContext(as_of=REPORTING_DATE)
+    earlier = LoyaltyBuild(inputs.with_files(F.col("load_run_at") < wall_clock(earlier_before)), ctx)
+    for name in runs.MART_TABLES:
+        if wh.read(name) is None:
+            earlier.pin(name, runs.store_table(earlier, wh, name))
+    return runs.publish_tested(LoyaltyBuild(inputs, ctx), wh)
+
+
+def quarantined_members_to_repair(spark: SparkSession, folder: str) -> DataFrame:
+    """Quarantined members whose transactions wait as orphans, with the line to repair and the miles it would release."""
+    b = _build(spark, folder)
+    return dead_letters.members_to_repair(b.orphan_redemptions, b.quarantine_members)
+
+
 # Repairs of stored tables -----------------------------------------------------------------
 def orphan_replay(
     spark: SparkSession, folder: str, earlier_before: dt.datetime = INCREMENTAL_SPLIT, warehouse: str | None = None
@@ -491,6 +545,34 @@ def late_file_redemptions(spark: SparkSession, folder: str, warehouse: str | Non
     return corrections.late_by_month(_warehouse(spark, warehouse).write("late_redemptions", found))
 
 
+def summary_restatements(
+    spark: SparkSession, folder: str, earlier_before: dt.datetime = INCREMENTAL_SPLIT, warehouse: str | None = None
+) -> DataFrame:
+    """Bring the summary of an earlier run up to date with later files; each group's new and restated miles."""
+    inputs, wh, ctx = FeedTables.from_folder(spark, folder), _warehouse(spark, warehouse), RunContext(as_of=REPORTING_DATE)
+    earlier = LoyaltyBuild(inputs.with_files(F.col("load_run_at") < wall_clock(earlier_before)), ctx)
+    before = earlier.pin("fct_member_redemptions", runs.store_table(earlier, wh, "fct_member_redemptions"))
+    old = runs.store_table(earlier, wh, "agg_country_redemption_summary")
+    after = runs.store_table(LoyaltyBuild(inputs, ctx), wh, "fct_member_redemptions")
+    new = wh.write("agg_country_redemption_summary", restatements.updated_summary(old, before, after, ctx.run_ts))
+    return restatements.summary_restatements(old, new, before, after)
+
+
+def withdraw_load_run(
+    spark: SparkSession, folder: str, load_run: dt.datetime | None = None, warehouse: str | None = None
+) -> DataFrame:
+    """Take the files of a load run out of the stored tables again; every clean member and transaction that changes.
+
+    The run defaults to the last one before INCREMENTAL_SPLIT. Its files stay landed.
+    """
+    b, wh = _build(spark, folder), _warehouse(spark, warehouse)
+    run_at = F.col("load_run_at")
+    earlier = b.inputs.feed_files.where(run_at < wall_clock(INCREMENTAL_SPLIT))
+    withdrawn = earlier.select(F.max(run_at)).scalar() if load_run is None else wall_clock(load_run)
+    rest = LoyaltyBuild(b.inputs.with_files(~run_at.eqNullSafe(withdrawn)), b.ctx)
+    return runs.withdraw(b, rest, wh)
+
+
 # Whole runs -----------------------------------------------------------------------------
 def full_refresh_run(spark: SparkSession, folder: str, warehouse: str | None = None) -> DataFrame:
     """Build every table from raw files to marts and checks in one run; row count per table."""

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from feedwright.operators.checks import null_counts, repeated_values, status_of
 from feedwright.plans.marts import rounded_mean
+from feedwright.plans.redemptions import MEMBER_QUARANTINED
 
 #: The column that says why a row lies in each table.
 REASONS = {
@@ -67,3 +68,22 @@ def check_dead_letter_tables(table: Callable[[str], DataFrame]) -> DataFrame:
         for column in columns
     ]
     return reduce(DataFrame.unionByName, results).withColumn("status", status_of(F.col("failures")))
+
+
+def members_to_repair(orphans: DataFrame, quarantined: DataFrame) -> DataFrame:
+    """Per quarantined member with orphaned transactions: what is held back, and the latest line to repair.
+
+    Both sides are summed per member before they meet, so no member's rows are joined with each other.
+    """
+    held = orphans.where(F.col("orphan_reason") == MEMBER_QUARANTINED).groupBy("member_id").agg(
+        F.count("*").alias("held_transactions"),
+        F.sum("miles_redeemed").cast("decimal(38,0)").alias("held_miles"),
+        F.min("ingestion_timestamp").alias("held_since"),
+    )
+    place = ("source_file_name", "source_file_row_number")
+    lines = quarantined.groupBy(F.col("member_id_raw").alias("member_id")).agg(
+        F.count("*").alias("quarantined_rows"),
+        F.max(F.struct("ingestion_timestamp", *place, "quarantine_reason")).alias("_latest"),
+    )
+    latest = [F.col(f"_latest.{c}") for c in ("quarantine_reason", *place)]
+    return held.join(lines, "member_id").select(*held.columns, "quarantined_rows", *latest)

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from feedwright.operators.latest import latest_per_key
+from feedwright.operators.skew import join_dimension
 from feedwright.plans.members import CLEAN, MEMBER_RECENCY_COLUMNS, member_recency
 
 PROFILE_COLUMNS = (
@@ -68,7 +69,7 @@ def redemptions_with_profile_at_load(transactions: DataFrame, history: DataFrame
     version = F.struct("valid_from", "tier_code", "country")
     versions = history.groupBy("member_id").agg(F.sort_array(F.collect_list(version), asc=False).alias("_versions"))
     today = members.select("member_id", F.col("tier_code").alias("current_tier"), F.col("country").alias("current_country"))
-    joined = transactions.join(today.join(versions, "member_id", "left"), "member_id", "left")
+    joined = join_dimension(transactions, today.join(versions, "member_id", "left"), "member_id", "left")
     at_load = F.get(F.filter("_versions", lambda v: v["valid_from"] <= F.col("ingestion_timestamp")), F.lit(0))
     return joined.select(
         "txn_id", "member_id", "txn_date", "miles_redeemed", "status",

@@ -874,3 +874,49 @@ found AS (
 SELECT CAST(txn_month AS DATE) AS txn_month, count(*) AS late_transactions, sum(miles) AS late_miles,
        count(*) FILTER (WHERE added) AS added_transactions, coalesce(sum(miles) FILTER (WHERE added), 0) AS added_miles
 FROM found GROUP BY ALL"""
+
+QUARANTINED_MEMBERS_TO_REPAIR_SQL = ALL_CTES + """
+, lines AS (
+  SELECT member_id_raw AS member_id, quarantine_reason, source_file_name, source_file_row_number,
+         count(*) OVER (PARTITION BY member_id_raw) AS quarantined_rows,
+         row_number() OVER (PARTITION BY member_id_raw ORDER BY ingestion_timestamp DESC, source_file_name DESC,
+                            source_file_row_number DESC) AS place
+  FROM quarantine_members)
+SELECT o.member_id, count(*) AS held_transactions, sum(o.miles_redeemed) AS held_miles, min(o.ingestion_timestamp) AS held_since,
+       any_value(l.quarantined_rows) AS quarantined_rows, any_value(l.quarantine_reason) AS quarantine_reason,
+       any_value(l.source_file_name) AS source_file_name, any_value(l.source_file_row_number) AS source_file_row_number
+FROM orphan_redemptions o JOIN lines l ON l.member_id = o.member_id AND l.place = 1
+WHERE o.orphan_reason = 'MEMBER_EXISTS_BUT_CURRENTLY_QUARANTINED'
+GROUP BY o.member_id"""
+
+_BOTH_SUMMARIES = """
+, groups AS (
+  SELECT member_country, partner, partner_type, redemption_status, txn_id, member_id, miles_redeemed, false AS is_new, 1 AS run FROM e_fct
+  UNION ALL
+  SELECT member_country, partner, partner_type, redemption_status, txn_id, member_id, miles_redeemed,
+         txn_id NOT IN (SELECT txn_id FROM e_fct), 2 FROM fct),
+sums AS (
+  SELECT member_country, partner, partner_type, redemption_status,
+         count(*) FILTER (WHERE run = 1) AS transactions_before, count(*) FILTER (WHERE run = 2) AS transactions_after,
+         count(DISTINCT member_id) FILTER (WHERE run = 1) AS members_before, count(DISTINCT member_id) FILTER (WHERE run = 2) AS members_after,
+         coalesce(sum(miles_redeemed) FILTER (WHERE run = 1), 0) AS miles_before, coalesce(sum(miles_redeemed) FILTER (WHERE run = 2), 0) AS miles_after,
+         coalesce(sum(miles_redeemed) FILTER (WHERE is_new), 0) AS new_miles
+  FROM groups GROUP BY ALL)
+"""
+SUMMARY_RESTATEMENTS_SQL = _EARLIER_AND_NOW + _BOTH_SUMMARIES + "SELECT *, miles_after - miles_before - new_miles AS restated_miles FROM sums"
+
+# The whole chain again without the files of the last load run before April.
+_WITHDRAWN = """WITH early_files AS (
+  SELECT * FROM feed_files WHERE load_run_at <> (SELECT max(load_run_at) FROM feed_files WHERE load_run_at < TIMESTAMP '2024-04-01')),
+""" + _earlier_chain().rstrip() + ",\n" + ALL_CTES[len("WITH "):]
+
+
+def _differing(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, coalesce(b.{key}, a.{key}) AS record_id,
+       CASE WHEN a.{key} IS NULL THEN 'removed' WHEN b.{key} IS NULL THEN 'restored' ELSE 'replaced' END AS change,
+       b.source_file_name AS source_before, a.source_file_name AS source_after
+FROM {table} b FULL JOIN e_{table} a ON a.{key} = b.{key} WHERE a IS DISTINCT FROM b"""
+
+
+WITHDRAW_LOAD_RUN_SQL = _WITHDRAWN + _differing("stg_members", "member_id") + "\nUNION ALL" + _differing("stg_redemptions", "txn_id")

@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -21,7 +22,10 @@ from pyspark.sql.types import StructType
 from feedwright.operators.merge import after_watermark, watermark
 from feedwright.plans import corrections, marts, members, quality, redemptions
 from feedwright.plans.build import LoyaltyBuild
+from feedwright.plans.mart_tests import publishing_outcomes, run_tests
 from feedwright.plans.merged import DEAD_LETTER_KEYS, dead_letter_table, feed_table, member_table
+from feedwright.plans.restatements import table_changes
+from feedwright.plans.schemas import TABLE_COLUMNS, declared
 from feedwright.plans.warehouse import Warehouse
 from feedwright.session import RunContext, checkpoint, wall_clock
 from feedwright.sources.audit import AUDIT_SCHEMA, audit_rows, files_with_stats, landed_stats, unloaded_files
@@ -160,6 +164,8 @@ def land_feed(inputs: FeedTables, warehouse: Warehouse, ctx: RunContext, conditi
         landed.commit(warehouse)
 
 
+MART_TABLES = ("country_member_tables", "fct_member_redemptions", "agg_country_redemption_summary")
+
 #: Columns whose values get a folder each.
 PARTITIONED_BY = {"country_member_tables": ["mart_table"]}
 
@@ -174,7 +180,7 @@ def store_table(build: LoyaltyBuild, warehouse: Warehouse, name: str) -> DataFra
         feed.start(build.stored_feed)
         feed.append(build.flattened, feed.next_batch())
         return feed.read()
-    rows = getattr(build, name)
+    rows = declared(name, getattr(build, name))
     if name in DEAD_LETTER_KEYS:
         table = dead_letter_table(warehouse, name, rows.schema)
         table.append(rows, table.next_batch())
@@ -184,6 +190,67 @@ def store_table(build: LoyaltyBuild, warehouse: Warehouse, name: str) -> DataFra
     return warehouse.write(name, rows, PARTITIONED_BY.get(name))
 
 
+def store_published(build: LoyaltyBuild, warehouse: Warehouse) -> dict[str, DataFrame]:
+    """Store all staging and mart tables of a build; later ones are computed from the stored earlier ones."""
+    for name in TABLE_COLUMNS:
+        if name == "stg_redemptions":  # the fact needs its members' profiles too
+            warehouse.write(name, declared(name, build.stg_redemptions))
+        else:
+            build.pin(name, store_table(build, warehouse, name))
+    return {name: warehouse.read(name).select(*(c for c, _ in columns)) for name, columns in TABLE_COLUMNS.items()}
+
+
+def publish_tested(build: LoyaltyBuild, warehouse: Warehouse) -> DataFrame:
+    """Test new marts before readers see them, and publish those that pass: (table_name, failed_tests, outcome, record_count).
+
+    Candidates are stored under names of their own; publishing writes a new version of the mart, so
+    a table that is held back, or hangs on one that is, keeps its last version.
+    """
+    candidates = {}
+    for name in MART_TABLES:
+        candidates[name] = warehouse.write(f"candidate_{name}", declared(name, getattr(build, name)), PARTITIONED_BY.get(name))
+        build.pin(name, candidates[name])
+    by_name = lambda tables, name: tables[name] if name in tables else _country_table(tables["country_member_tables"], name)
+    outcomes = publishing_outcomes(run_tests(lambda name: by_name(candidates, name)))
+    for name, rows in candidates.items():
+        members_of = COUNTRY_TABLES if name == "country_member_tables" else [name]
+        if all(outcomes[table][1] == "published" for table in members_of):
+            if name == "fct_member_redemptions":
+                write_partitioned_fact(warehouse, rows)
+            else:
+                warehouse.write(name, rows, PARTITIONED_BY.get(name))
+    visible = {name: warehouse.read(name) for name in MART_TABLES}
+    counts = [
+        by_name(visible, name).agg(F.count("*").alias("record_count")).select(
+            F.lit(name).alias("table_name"), F.lit(failed).cast("bigint").alias("failed_tests"), F.lit(outcome).alias("outcome"), "record_count"
+        )
+        for name, (failed, outcome) in outcomes.items()
+    ]
+    return reduce(DataFrame.unionByName, counts)
+
+
+def _country_table(countries: DataFrame, name: str) -> DataFrame:
+    return countries.where(F.col("mart_table") == name)
+
+
+def withdraw(build: LoyaltyBuild, rest: LoyaltyBuild, warehouse: Warehouse) -> DataFrame:
+    """Bring the stored tables of `build` to those of `rest`, which sees fewer files; the staging rows that change.
+
+    The feed, staging and marts are replaced. Dead letters are merged, so transactions that lose their
+    clean member join the orphans and none is deleted.
+    """
+    before = {name: store_table(build, warehouse, name) for name in ("stg_members", "stg_redemptions")}
+    store_table(build, warehouse, "orphan_redemptions")
+    feed = feed_table(warehouse)
+    rest.pin("raw_redemption_feed", feed.replace(rest.raw_redemption_feed))
+    after = {"stg_members": rest.pin("stg_members", store_table(rest, warehouse, "stg_members"))}
+    after["stg_redemptions"] = store_table(rest, warehouse, "stg_redemptions")
+    for name in ("orphan_redemptions", *MART_TABLES):
+        rest.pin(name, store_table(rest, warehouse, name))
+    keys = {"stg_members": "member_id", "stg_redemptions": "txn_id"}
+    return reduce(DataFrame.unionByName, [table_changes(name, key, before[name], after[name]) for name, key in keys.items()])
+
+
 def replay_orphans(
     warehouse: Warehouse, routed: DataFrame, staged: DataFrame, clean_members: DataFrame, orphan_schema: StructType, ctx: RunContext
 ) -> DataFrame:
@@ -308,7 +375,7 @@ class PipelineRun:
         )
 
         # Marts: all five country tables in one overwrite, the laid-out fact and its summary.
-        for name in ("country_member_tables", "fct_member_redemptions", "agg_country_redemption_summary"):
+        for name in MART_TABLES:
             b.pin(name, store_table(b, wh, name))
 
         # Checks run after publishing and report without stopping the build.
