@@ -90,14 +90,16 @@ def in_slices(docs: DataFrame, parts: int) -> DataFrame:
     docs = docs.withColumn("part", _place(F.col("doc_id"), sorted(set(bounds or []))))
     least = F.when(F.count_if(F.isnull("doc_id")) == 0, F.min("doc_id"))
     firsts = sorted(docs.groupBy("part").agg(least).collect())
-    lenders = docs.sparkSession.createDataFrame(
-        [(part, low, firsts[i - 1][0]) for i, (part, low) in enumerate(firsts)], "_part int, _low long, borrower int"
-    )
-    is_first = (F.col("part") == F.col("_part")) & F.col("doc_id").eqNullSafe(F.col("_low"))
+    lows, borrowers = [None] * parts, [None] * parts
+    for i, (part, low) in enumerate(firsts):
+        lows[part], borrowers[part] = low, firsts[i - 1][0]
+    of_part = lambda values, kind: F.get(F.array(*map(F.lit, values)).cast(f"array<{kind}>"), F.col("part"))
+    is_first = F.col("doc_id").eqNullSafe(of_part(lows, "long"))
+    docs = docs.withColumn("borrower", F.when(is_first, of_part(borrowers, "int")))
     own = F.struct("part", F.lit(False).alias("borrowed"))
     lent = F.struct(F.col("borrower").alias("part"), F.lit(True).alias("borrowed"))
     places = F.when(F.isnull("borrower"), F.array(own)).otherwise(F.array(own, lent))
-    rows = docs.join(F.broadcast(lenders), is_first, "left").select("doc_id", "text", F.explode(places).alias("to"))
+    rows = docs.select("doc_id", "text", F.explode(places).alias("to"))
     return (
         rows.select("doc_id", "text", "to.*")
         .repartitionById(parts, F.col("part"))
