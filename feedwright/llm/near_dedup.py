@@ -113,11 +113,24 @@ def differences(hub: np.ndarray, own: np.ndarray, percent: int) -> tuple[np.ndar
     return changes, find, len(changes) + 1 + -gap // 100 if gap > 0 else 0
 
 
+def _one_hub_each(groups: DataFrame, met: DataFrame, components: DataFrame) -> DataFrame:
+    """(node, hub, component) with one hub for all nodes that hubs join, directly or not.
+
+    The node that meets the most others becomes the hub. Similar nodes share a hub before, so they
+    share one after; a node is then compared and listed once instead of once per hub.
+    """
+    joined = checkpoint(connected_components(groups.select(F.col("node").alias("a"), F.col("hub").alias("b"))))
+    joined = joined.withColumnRenamed("component", "cluster")
+    hubs = joined.join(met, "node").groupBy("cluster").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
+    own = joined.join(hubs, "cluster").where("node <> hub").select("node", "hub")
+    return own.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
+
+
 def _across(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> DataFrame:
-    """Pairs (a, b) of different components that may be similar though neither hub comparison linked them.
+    """Pairs (a, b) that may be similar though they lie in different components, and nodes similar to their hub.
 
-    `groups` has node, hub and component; every node has been compared with its hub. Differences are
-    taken from the rarest of a hub's group on, so edits that many copies share make few pairs.
+    `groups` has node, hub and component. Differences are taken from the rarest of a hub's group on,
+    so edits that many copies share make few pairs.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -138,7 +151,8 @@ def _across(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> Dat
         return first.where("c.count > 1").select("hub", "c.change", node, component)
 
     met = entries("search", "x", "x_component").join(entries("find", "y", "y_component"), ["hub", "change"])
-    return met.where("x_component <> y_component").select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    pairs = met.where("x_component <> y_component").select("x", "y").union(found.where("search = 0").select("hub", "node"))
+    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -151,8 +165,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     Equal sets are one node, so copies never make pairs. Each list is first checked against its
     hub, the node that meets the most others, which settles most groups of near-copies in one pass.
-    Nodes of one hub that still lie in different components are then brought together by what
-    they have in common against the hub.
+    Where nodes of one hub still lie in different components, groups that share nodes take one hub
+    together, and nodes are found by what they have in common against it.
     """
     sketches = checkpoint(sketch_documents(docs, width))
     found = sketches.where("set_key is not null and doc_id is not null")
@@ -161,8 +175,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     )
     entries = sets.select("node", F.explode(F.array_distinct(_list_keys(F.col("sketch"), F.col("n_shingles")))).alias("key"))
     lists = checkpoint(entries.join(entries.groupBy("key").count().where("count > 1"), "key"))
-    met = lists.join(lists.groupBy("node").agg(F.sum("count").alias("met")), "node")
-    hubs = met.groupBy("key").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
+    met = lists.groupBy("node").agg(F.sum("count").alias("met"))
+    hubs = lists.join(met, "node").groupBy("key").agg(F.max_by("node", F.struct("met", "node")).alias("hub"))
     tried = checkpoint(lists.join(hubs, "key").where("node <> hub").select("node", "hub").distinct())
     to_hub = tried.select(F.least("node", "hub").alias("a"), F.greatest("node", "hub").alias("b")).distinct()
     links = checkpoint(_similar(docs, sets, to_hub, width, percent))
@@ -170,7 +184,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
 
     groups = tried.join(components, "node", "left").withColumn("component", F.coalesce("component", "node"))
     apart = groups.groupBy("hub").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low < high")
-    groups = checkpoint(groups.join(apart.select("hub"), "hub"))
+    groups = checkpoint(_one_hub_each(groups.join(apart.select("hub"), "hub"), met, components))
     across = checkpoint(_across(docs, groups, width, percent).join(to_hub, ["a", "b"], "left_anti"))
     more = checkpoint(_similar(docs, sets, across, width, percent))
     if not more.isEmpty():
