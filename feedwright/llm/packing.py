@@ -26,7 +26,9 @@ from feedwright.session import checkpoint
 #: Token that ends every document.
 END_ID = 1
 #: Groups of large lengths, and the part of a sequence from which a length is large.
-GROUPS, LARGE = 32, 1 / 8
+GROUPS, LARGE = 256, 1 / 8
+#: Room that a configuration may leave and still be kept; which limit suits depends on the lengths.
+SPARE = (float("inf"), 64, 16, 4, 1, 0, -1)
 #: Distinct words whose ids a worker remembers at most.
 REMEMBERED = 1_200_000
 #: Characters that every tokenizer served here splits from the letters before them.
@@ -53,7 +55,8 @@ class WordIds(dict):
     def parts(word: bytes) -> tuple[bytes, bytes]:
         """The letters in lower case and the punctuation after them; other words stay whole."""
         stem = word.rstrip(TAIL)
-        if stem.isalpha() or stem.decode("utf-8", "replace").isalpha():
+        # A capital dotted I ends in a combining mark once lower-cased, which joins the punctuation after it.
+        if stem.isalpha() or stem.decode("utf-8", "replace").lower().isalpha():
             return stem.lower(), word[len(stem) :]
         return word, b""
 
@@ -175,18 +178,13 @@ def _large_runs(counts: dict[int, int], capacity: int) -> list[tuple[int, tuple[
     return out
 
 
-def plan_sequences(counts: dict[int, int], capacity: int) -> pd.DataFrame:
-    """Places for `counts[length]` pieces of each length.
-
-    Each row gives the pieces of one `length` from number `first` on: piece `first + i` lies in
-    sequence `sequence + i` at `offset`. A row ends where the next row of its length begins.
-    """
-    large = {k: n for k, n in counts.items() if k > capacity * LARGE}
+def _best_fit(runs: list[tuple[int, tuple[int, ...]]], counts: dict[int, int], capacity: int) -> dict[int, list]:
+    """The runs by the room left in them, once `counts` pieces have gone where they fit best, longest first."""
     room: dict[int, list[tuple[int, tuple[int, ...]]]] = defaultdict(list)
-    for n, lengths in _large_runs(large, capacity):
+    for n, lengths in runs:
         room[capacity - sum(lengths)].append((n, lengths))
     free = sum(1 << r for r in room)  # bit r: there are sequences with room r
-    for length in sorted((k for k in counts if k not in large), reverse=True):
+    for length in sorted(counts, reverse=True):
         left = counts[length]
         while left:
             fitting = free >> length
@@ -203,6 +201,28 @@ def plan_sequences(counts: dict[int, int], capacity: int) -> pd.DataFrame:
             room[r - length].append((take, (*held, length)))
             free |= 1 << r - length
             left -= take
+    return room
+
+
+def plan_sequences(counts: dict[int, int], capacity: int) -> pd.DataFrame:
+    """Places for `counts[length]` pieces of each length.
+
+    Each row gives the pieces of one `length` from number `first` on: piece `first + i` lies in
+    sequence `sequence + i` at `offset`. A row ends where the next row of its length begins.
+    Configurations that fill a sequence badly are taken apart, and their pieces placed with the
+    small ones, so there are never more sequences than by best-fit alone.
+    """
+    runs = _large_runs({k: n for k, n in counts.items() if k > capacity * LARGE}, capacity)
+
+    def filled(spare: float) -> dict[int, list]:
+        kept, rest = [], Counter(counts)
+        for n, lengths in runs:
+            if capacity - sum(lengths) <= spare:
+                kept.append((n, lengths))
+                rest.subtract({length: n * k for length, k in Counter(lengths).items()})
+        return _best_fit(kept, +rest, capacity)
+
+    room = min(map(filled, SPARE), key=lambda held: sum(n for own in held.values() for n, _ in own))
     rows, used, sequence = [], Counter(), 0
     for runs in room.values():
         for n, lengths in runs:

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import bisect
 import hashlib
 import os
 import random
+import tempfile
 import zlib
 from collections import Counter
 
@@ -193,6 +195,25 @@ def test_packing_is_gapless_and_tokens_are_the_tokenizers(docs, empty):
     assert packing.pack_documents(empty, tokenizer_json()).count() == 0
 
 
+@pytest.mark.parametrize("low,high", [(800, 2500), (500, 1500), (1, 4096), (1100, 2047)])
+def test_plans_need_no_more_sequences_than_best_fit(low, high):
+    lengths = sorted(np.random.default_rng(low).integers(low, high, 4000).tolist(), reverse=True)
+    rooms: list[int] = []  # best-fit in its plain form: the tightest room that holds the piece
+    for length in lengths:
+        at = bisect.bisect_left(rooms, length)
+        bisect.insort(rooms, (rooms.pop(at) if at < len(rooms) else 4096) - length)
+    counts = Counter(lengths)
+    plan = packing.plan_sequences(counts, 4096)
+    after = plan.groupby("length")["first"].shift(-1).fillna(plan["length"].map(counts))
+    assert (plan["sequence"] + after - plan["first"]).max() <= len(rooms)
+
+
+def test_capitals_that_gain_a_mark_in_lower_case():
+    texts = ["EVİ. EVİ, İ", "ÉCOLE. école!", "İ"]
+    want = Tokenizer.from_str(tokenizer_json()).encode_batch_fast(texts, add_special_tokens=False)
+    assert packing.WordIds(tokenizer_json()).of(texts) == [np.array(e.ids, "<u4").tobytes() for e in want]
+
+
 def test_packed_pieces_hold_the_ids_of_their_texts(docs):
     tokenizer = Tokenizer.from_str(tokenizer_json(os.environ["TOKENIZER_DIR"]))
     ids: dict[int, list[int]] = {}
@@ -231,6 +252,13 @@ def test_outliers_are_found_where_much_is_junk(spark):
     assert [(r.kept, r.distance) for r in quality_rules.judge_documents(short).collect()] == [(False, None)] * 3
 
 
+def test_fingerprints_after_another_read_of_the_same_table(spark, docs):
+    path = f"{tempfile.mkdtemp(prefix='run-', dir='/tmp')}/documents.parquet"
+    docs.write.parquet(path)
+    spark.read.parquet(path).select("doc_id", "text").collect()
+    assert fingerprints.fingerprint_documents(spark.read.parquet(path)).count() == len(_corpus())
+
+
 def test_fingerprints_estimate_weighted_overlap(docs, empty):
     rows = {r.doc_id: r for r in fingerprints.fingerprint_documents(docs).where("doc_id is not null").collect()}
     texts = {r[0]: r[1] or "" for r in _corpus()}
