@@ -24,8 +24,9 @@ from feedwright.session import checkpoint
 SKETCH = 64
 #: Neighbouring values that make one list, for sets of at least LONG shingles; smaller sets use two.
 RUN, LONG, SHORT = 4, 13, 19
-#: Values of each sketch that the estimate reads, and how many of them similar sets share at least.
-ESTIMATE, SHARED = 16, 4
+#: Values of each sketch that the estimates read, and how many of them similar sets share at least: the
+#: first is small to ship and misses one similar pair in a million, the second one in a hundred million.
+ESTIMATES = ((16, 4), (SKETCH, 30))
 
 
 def sketch_documents(docs: DataFrame, width: int) -> DataFrame:
@@ -82,12 +83,14 @@ def _compared(batch: pd.DataFrame, width: int) -> Iterator[tuple[np.ndarray, np.
 
 def _similar(docs: DataFrame, sets: DataFrame, pairs: DataFrame, width: int, percent: int) -> DataFrame:
     """The pairs (a, b) of nodes whose full shingle sets have a Jaccard similarity of `percent` or more."""
-    side = lambda k: sets.select(F.col("node").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.slice("sketch", 1, ESTIMATE).alias(f"s_{k}"))
-    both = pairs.join(side("a"), "a").join(side("b"), "b")
-    least = F.slice(F.sort_array(F.array_union("s_a", "s_b")), 1, ESTIMATE)
-    shared = F.size(F.array_intersect(least, F.array_intersect("s_a", "s_b")))
-    near_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
-    likely = checkpoint(both.where(near_size & ((shared >= SHARED) | (F.size(least) < ESTIMATE))).select("a", "b"))
+    likely = pairs
+    for size, least_shared in ESTIMATES:
+        side = lambda k: sets.select(F.col("node").alias(k), F.col("n_shingles").alias(f"n_{k}"), F.slice("sketch", 1, size).alias(f"s_{k}"))
+        both = likely.join(side("a"), "a").join(side("b"), "b")
+        least = F.slice(F.sort_array(F.array_union("s_a", "s_b")), 1, size)
+        shared = F.size(F.array_intersect(least, F.array_intersect("s_a", "s_b")))
+        near_size = 100 * F.least("n_a", "n_b") >= percent * F.greatest("n_a", "n_b")
+        likely = checkpoint(both.where(near_size & ((shared >= least_shared) | (F.size(least) < size))).select("a", "b"))
 
     def confirm(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -130,29 +133,41 @@ def _across(docs: DataFrame, groups: DataFrame, width: int, percent: int) -> Dat
     """Pairs (a, b) that may be similar though they lie in different components, and nodes similar to their hub.
 
     `groups` has node, hub and component. Differences are taken from the rarest of a hub's group on,
-    so edits that many copies share make few pairs.
+    so edits that many copies share make few pairs. Two nodes meet only where enough differences
+    follow: with c(x) shingles common to x and the hub, x and y are similar if and only if they share
+    at least percent * (|x| + |y|) / (100 + percent) + |hub| - c(x) - c(y) of them.
     """
 
     def compare(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [differences(hub, own, percent) for hub, own, _ in _compared(batch, width)]
+            rows = [
+                (*differences(hub, own, percent), 2 * percent * len(own) + (100 + percent) * (len(hub) - 2 * common))
+                for hub, own, common in _compared(batch, width)
+            ]
             out = batch[["a", "b"]].set_axis(["hub", "node"], axis=1)
-            yield out.assign(changes=[r[0] for r in rows], find=[r[1] for r in rows], search=[r[2] for r in rows])
+            yield out.assign(**{name: [r[i] for r in rows] for i, name in enumerate(("changes", "find", "search", "need"))})
 
     pairs = groups.select(F.col("hub").alias("a"), F.col("node").alias("b"))
-    found = checkpoint(_with_texts(docs, pairs).mapInPandas(compare, "hub long, node long, changes array<long>, find int, search int"))
-    each = found.select("hub", "node", "find", "search", F.explode("changes").alias("change"))
+    found = checkpoint(_with_texts(docs, pairs).mapInPandas(compare, "hub long, node long, changes array<long>, find int, search int, need long"))
+    own = ("hub", "node", "find", "search", "need")
+    each = found.select(*own, F.explode("changes").alias("change"))
     common = each.join(each.groupBy("hub", "change").count(), ["hub", "change"])
-    ranked = common.groupBy("hub", "node", "find", "search").agg(F.sort_array(F.collect_list(F.struct("count", "change"))).alias("changes"))
+    ranked = common.groupBy(*own).agg(F.sort_array(F.collect_list(F.struct("count", "change"))).alias("changes"))
     ranked = checkpoint(ranked.join(groups, ["hub", "node"]))
 
-    def entries(length: str, node: str, component: str) -> DataFrame:
-        first = ranked.select("hub", F.col("node").alias(node), F.col("component").alias(component), F.explode(F.slice("changes", F.lit(1), F.col(length))).alias("c"))
-        return first.where("c.count > 1").select("hub", "c.change", node, component)
-
-    met = entries("search", "x", "x_component").join(entries("find", "y", "y_component"), ["hub", "change"])
-    pairs = met.where("x_component <> y_component").select("x", "y").union(found.where("search = 0").select("hub", "node"))
-    return pairs.select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b")).distinct()
+    def entries(length: str, node: str) -> DataFrame:
+        change = F.posexplode(F.slice("changes", F.lit(1), F.col(length))).alias("place", "change")
+        first = ranked.select("hub", "node", "component", "need", F.size("changes").alias("size"), change).where("change.count > 1")
+        rest = (F.col("size") - F.col("place")).alias("rest")
+        return first.select("hub", "change.change", "node", "component", "need", rest).toDF(
+            *(f"{node}_{c}" for c in ("hub", "change", "node", "component", "need", "rest"))
+        )
+
+    enough = 2 * (100 + percent) * F.least("x_rest", "y_rest") >= F.col("x_need") + F.col("y_need")
+    same_change = (F.col("x_hub") == F.col("y_hub")) & (F.col("x_change") == F.col("y_change"))
+    met = entries("search", "x").join(entries("find", "y"), same_change & (F.col("x_component") != F.col("y_component")) & enough)
+    pairs = met.select("x_node", "y_node").union(found.where("search = 0").select("hub", "node"))
+    return pairs.select(F.least("x_node", "y_node").alias("a"), F.greatest("x_node", "y_node").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
