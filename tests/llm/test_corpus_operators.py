@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from xxhash import xxh3_64_intdigest
 
 from feedwright.llm import (
     fingerprints,
@@ -81,6 +82,23 @@ def test_repeated_passages_equal_brute_force(docs, empty):
     assert passage_dedup.drop_repeated_passages(empty).count() == 0
 
 
+def test_passages_are_found_in_small_runs_with_exact_hashes(spark, monkeypatch):
+    monkeypatch.setattr(passage_dedup, "SORTED", 7)
+    monkeypatch.setattr(passage_dedup, "PER_RANGE", 50)
+    # Made-up texts of few fragments: many repeats share what precedes an anchor with one text and what follows with another.
+    rng = random.Random(4)
+    pool = [_prose(rng, 28)[: rng.randint(90, 230)] for _ in range(7)]
+    rows = [(i, " ".join(rng.choices(pool, k=rng.randint(3, 6)))) for i in range(60)]
+    got = passage_dedup.drop_repeated_passages(spark.createDataFrame(rows, "doc_id long, text string"), 400).collect()
+    assert Counter(map(tuple, got)) == Counter(_passages(rows, 400))
+    # A text without anchors beside others must not round their 64-bit hashes.
+    text = " ".join(str(n) for n in range(500))
+    rows = spark.createDataFrame([(1, 0, text), (2, 0, "")], "doc_id long, text_hash int, text string").coalesce(1)
+    for row in passage_dedup.find_anchors(rows, 400).collect():
+        around = b"".join(passage_dedup._around(text.encode(), row["at"], 400))
+        assert row["context"] % 2**64 == xxh3_64_intdigest(around)
+
+
 def test_merge_of_front_coded_runs_is_the_sorted_union():
     rng = random.Random(5)
     runs = [sorted((bytes(rng.choices(b"ab", k=rng.randint(0, 12))), i) for i in range(n)) for n in (0, 1, 40, 61, 7)]
