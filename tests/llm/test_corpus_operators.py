@@ -368,3 +368,19 @@ def test_mixing_evens_out_subjects(spark):
     got = mixing.mix_sources(given, keep=0.15, evenness=1.0).collect()
     assert all(r.topic == ("common" if r.doc_id % 10 else "rare") for r in got)
     assert abs(sum(r.kept for r in got if r.topic == "rare") / sum(r.kept for r in got) - 0.5) < 0.1
+
+
+def test_topics_are_learnt_from_all_texts(spark):
+    """Made-up texts; the words of a few of them count as well as those of many."""
+    rows = [(i, f"c{i % 5} c{i % 7} " + "rare" * (i % 500 == 3), "aa") for i in range(2500)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string").repartition(5)
+    known = mixing.learn_words(docs)
+    words, rarity = known["aa"]
+    at = np.flatnonzero(words == xxh3_64_intdigest(b"rare"))
+    assert len(at) == 1 and abs(rarity[at[0]] - np.log(2500 / 5)) < 1e-4
+    texts = docs.select("doc_id", "lang", F.array(F.lit(0), F.lit(1) + F.col("doc_id") % 3).cast("array<int>").alias("words"))
+    vocabulary = {"aa": (np.arange(4, dtype=np.uint64), np.array([0.1, 1, 1, 1], np.float32))}
+    centres, topics = mixing.learn_topics(texts, vocabulary)["aa"]
+    want = mixing.unit(np.array([[0.1, *(float(k == j) for j in range(3))] for k in range(3)]))
+    assert len(set(topics[np.abs(centres).sum(axis=1) > 0])) == 3
+    assert all(np.abs(centres - row).max(axis=1).min() < 1e-5 for row in want)
