@@ -58,6 +58,12 @@ class MergedTable:
         columns = [(f.name, f.dataType.simpleString()) for f in self.schema]
         self.warehouse.append(self.name, conform(rows, columns), f"{batch:09d}")
 
+    def append_batches(self, rows: DataFrame, batches: list[int]) -> None:
+        """Write several batches of row versions at once; BATCH tells each row's own."""
+        columns = [(f.name, f.dataType.simpleString()) for f in self.schema]
+        named = conform(rows, [*columns, (BATCH, "string")]).withColumn("load_batch", F.lpad(BATCH, 9, "0")).drop(BATCH)
+        self.warehouse.append_batches(self.name, named, [f"{batch:09d}" for batch in batches])
+
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make `rows` the whole table, for the repairs that take rows out, and return what is stored."""
         return self.warehouse.write(self.name, rows.select(*self.schema.names), version=self.next_batch())

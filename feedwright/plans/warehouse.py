@@ -96,6 +96,25 @@ class Warehouse:
         """Write one batch of an appended table; a retried batch replaces its own folder only."""
         df.write.mode("overwrite").parquet(self.batch_path(name, batch))
 
+    def append_batches(self, name: str, df: DataFrame, batches: list[str]) -> None:
+        """Write several batches at once; the column load_batch of `df` tells each row's own."""
+        self._write_folders(name, df, _BATCH, batches)
+
+    def write_versions(self, name: str, df: DataFrame, versions: list[int]) -> None:
+        """Write several versions at once; the column version of `df` tells each row's own."""
+        padded = df.withColumn("version", F.lpad(F.col("version").cast("string"), 6, "0"))
+        self._write_folders(name, padded, "version", [f"{v:06d}" for v in versions])
+
+    def _write_folders(self, name: str, df: DataFrame, column: str, values: list[str]) -> None:
+        """Spread rows over the folders `<column>=<value>`, which count from the markers written last."""
+        folders = [f"{self.table_path(name)}/{column}={value}" for value in values]
+        for folder in filter(self._exists, folders):  # what a stopped run left gives way
+            df.drop(column).where(F.lit(False)).write.mode("overwrite").parquet(folder)
+        df.write.mode("append").partitionBy(column).parquet(self.table_path(name))
+        for folder in folders:
+            marker = self._path(f"{folder}/_SUCCESS")
+            self._fs(marker).create(marker, True).close()
+
     def batches(self, name: str) -> list[str]:
         prefix = f"{_BATCH}="
         return sorted(

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from feedwright import jobs
 from feedwright.plans import runs
+from feedwright.plans.build import LoyaltyBuild
 from feedwright.plans.warehouse import Warehouse
 from feedwright.session import RunContext
 from feedwright.sources.feeds import FeedTables
@@ -100,6 +101,28 @@ def test_daily_replay_resumes_after_a_stop_and_equals_stg_members(spark, sf_smal
     assert rows(state) == rows(jobs.stg_members(spark, sf_small))
 
 
+def test_daily_replay_needs_no_more_jobs_for_more_load_runs(spark, sf_small):
+    inputs = FeedTables.from_folder(spark, sf_small)
+
+    def replayed(number_of_runs):
+        # Made-up load times: the files dealt to so many runs.
+        run = F.pmod(F.crc32("file_path"), F.lit(number_of_runs)).cast("int")
+        times = F.lit("2024-01-01 02:00:00").cast("timestamp_ntz") + F.make_dt_interval(days=run)
+        files = inputs.feed_files.withColumn("load_run_at", times)
+        group = f"replay-{number_of_runs}"
+        spark.sparkContext.setJobGroup(group, group)
+        state = runs.daily_replay(spark, inputs.restricted_to(files), fresh_warehouse(spark), RunContext(as_of=AS_OF))
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+        whole = LoyaltyBuild(inputs.restricted_to(files), RunContext(as_of=AS_OF)).stg_members
+        assert rows(state) == rows(whole)
+        found = files.select("load_run_at").distinct().count()
+        return found, len(spark.sparkContext.statusTracker().getJobIdsForGroup(group))
+
+    (few, few_jobs), (many, many_jobs) = replayed(1), replayed(9)
+    assert few == 1 and many > 1
+    assert many_jobs <= few_jobs + 5
+
+
 def test_partitioned_fact_prunes_country_directories(spark, sf_small):
     sliced = jobs.fact_country_date_slice(spark, sf_small, fresh_warehouse(spark).root)
     plan = sliced._jdf.queryExecution().executedPlan().toString()
