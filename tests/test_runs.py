@@ -123,6 +123,11 @@ def test_daily_replay_needs_no_more_jobs_for_more_load_runs(spark, sf_small):
     assert many_jobs <= few_jobs + 5
 
 
+def test_valid_transactions_leave_their_raw_text_behind(spark, sf_small):
+    build = LoyaltyBuild(FeedTables.from_folder(spark, sf_small), RunContext(as_of=AS_OF), materialize=False)
+    assert not [c for c in build.redemptions_with_members.columns if c.startswith("raw_")]
+
+
 def test_partitioned_fact_prunes_country_directories(spark, sf_small):
     sliced = jobs.fact_country_date_slice(spark, sf_small, fresh_warehouse(spark).root)
     plan = sliced._jdf.queryExecution().executedPlan().toString()
