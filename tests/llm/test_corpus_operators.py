@@ -384,3 +384,12 @@ def test_topics_are_learnt_from_all_texts(spark):
     want = mixing.unit(np.array([[0.1, *(float(k == j) for j in range(3))] for k in range(3)]))
     assert len(set(topics[np.abs(centres).sum(axis=1) > 0])) == 3
     assert all(np.abs(centres - row).max(axis=1).min() < 1e-5 for row in want)
+
+
+def test_clusters_start_from_all_texts(spark):
+    """Made-up texts: a subject of one text in 80 starts a cluster, whatever the ids of its texts."""
+    at = F.when(F.col("id") % 80 == 7, F.array(F.lit(0), F.lit(4), F.lit(5))).otherwise(F.array(F.lit(0), F.lit(1) + F.col("id") % 3))
+    texts = spark.range(16_000).select(F.lit(5).cast("long").alias("doc_id"), F.lit("aa").alias("lang"), at.cast("array<int>").alias("words"))
+    vocabulary = {"aa": (np.arange(6, dtype=np.uint64), np.array([0.1, 1, 1, 1, 4, 4], np.float32))}
+    centres, topics = mixing.learn_topics(texts, vocabulary)["aa"]
+    assert len(set(topics[np.abs(centres).sum(axis=1) > 0])) == 4
