@@ -393,3 +393,12 @@ def test_clusters_start_from_all_texts(spark):
     vocabulary = {"aa": (np.arange(6, dtype=np.uint64), np.array([0.1, 1, 1, 1, 4, 4], np.float32))}
     centres, topics = mixing.learn_topics(texts, vocabulary)["aa"]
     assert len(set(topics[np.abs(centres).sum(axis=1) > 0])) == 4
+
+
+def test_labels_can_come_from_a_table_of_their_own(spark):
+    rng = random.Random(12)
+    docs = spark.createDataFrame([(i, _prose(rng, 20) if i % 2 else "buy now " * 20) for i in range(40)], "doc_id long, text string")
+    labels = docs.select("doc_id", (F.col("doc_id") % 2).alias("quality")).where("doc_id < 30")
+    apart = quality_model.train(docs, labels)
+    together = quality_model.train(docs.where("doc_id < 30").withColumn("quality", F.col("doc_id") % 2))
+    assert np.array_equal(apart.weights, together.weights) and np.array_equal(apart.filters, together.filters)
