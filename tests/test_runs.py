@@ -135,3 +135,9 @@ def test_partitioned_fact_prunes_country_directories(spark, sf_small):
     fact = jobs.fct_member_redemptions(spark, sf_small)
     want = fact.where((F.col("member_country") == "USA") & F.col("txn_date").between(dt.date(2024, 3, 1), dt.date(2024, 3, 31)))
     assert sorted(r["txn_id"] for r in sliced.collect()) == sorted(r["txn_id"] for r in want.collect())
+
+
+def test_only_quarantined_transactions_keep_their_raw_text(spark, sf_small):
+    build = LoyaltyBuild(FeedTables.from_folder(spark, sf_small), RunContext(as_of=AS_OF), materialize=False)
+    with_text = build.redemption_routed.where("raw_txn_id IS NOT NULL OR raw_status IS NOT NULL")
+    assert {r["routing"] for r in with_text.select("routing").distinct().collect()} == {"quarantined"}
